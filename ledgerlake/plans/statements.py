@@ -266,3 +266,56 @@ def closeouts(spark: SparkSession, base: str, dates: list[_dt.date] | None = Non
         F.col("currency").alias("trade_pl_ccy"),
         parse_amount("pnl").alias("realised_pl"),
     )
+
+
+_NULL_TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
+def _feed_load_sql(feed: Feed) -> str:
+    """Reference SQL of one feed's load (DuckDB), built from the same feed specification."""
+    from ledgerlake.plans import sql_fragments as q
+
+    date = {
+        "first8": q.first8_sql(),
+        "client": "CAST(try_strptime(regexp_extract(file_name, '^[^_]*_([0-9]{8})', 1), '%d%m%Y') AS DATE)",
+        "cash_balance": "CAST(try_strptime(regexp_extract(file_name, '_CashBalance_([0-9]{8})', 1), '%Y%m%d') AS DATE)",
+    }[feed.date_rule]
+    cells = []
+    for c in feed.cells:
+        if c in feed.amounts:
+            cells.append(f"{q.amount_sql(c)} AS {c}")
+        elif feed.null_tokens:
+            cells.append(f"CASE WHEN {c} IN ({_NULL_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}")
+        else:
+            cells.append(c)
+    extra = ""
+    if feed.name in ("client_trades", "client_positions"):
+        extra = (", CASE WHEN contains(file_name, ' - ') THEN regexp_replace("
+                 "regexp_extract(file_name, '^.*? - (.*)$', 1), '\\.csv$', '') END AS client")
+    if feed.name == "cash_balances":
+        extra = ", CASE sheet_index WHEN 0 THEN 'FUT' WHEN 1 THEN 'FX' END AS future_or_fx"
+    src = f"(SELECT * FROM {feed.table} WHERE feed = '{feed.name}')"
+    if feed.file_suffix:
+        src = f"(SELECT * FROM {src} WHERE ends_with(file_name, '{feed.file_suffix}'))"
+    if feed.mode == REPLACE:
+        src = q.latest_sql(src, (feed.name,)).replace(f"FROM {src} WHERE feed IN", f"FROM {src} x0 WHERE feed IN")
+    return (f"SELECT {date} AS {feed.date_column}, file_name, line_no, {', '.join(cells)}, received_at{extra} "
+            f"FROM {src}")
+
+
+FEED_LOAD_SQL = {name: _feed_load_sql(feed) for name, feed in FEEDS.items()}
+
+
+def _closeouts_sql() -> str:
+    from ledgerlake.plans import sql_fragments as q
+
+    return f"""
+SELECT {q.first8_sql()} AS rec_date, nullif(regexp_extract(file_name, '([0-9]{{8}})', 1), '') AS settlement_date,
+       file_name, line_no, account_no AS short_client_code, CAST(NULL AS VARCHAR) AS record_no, exchange AS ex_code,
+       contract AS contract_code, qty AS closeout_lot, {q.amount_sql('price')} AS long_price,
+       {q.amount_sql('short_price')} AS short_price, currency AS trade_pl_ccy, {q.amount_sql('pnl')} AS realised_pl
+FROM {q.latest_sql("(SELECT * FROM trade_lines WHERE ends_with(file_name, 'PS.CSV'))", ('closeouts',))}
+"""
+
+
+CLOSEOUTS_SQL = _closeouts_sql()
