@@ -35,15 +35,23 @@ NULL_TOKENS = (
     "null",
 )
 
-# Java regex fragment for one Unicode white-space character (the White_Space
-# property, which includes the no-break space U+00A0).
-WS = r"(?U)\s"
+# The Unicode White_Space characters (tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space,
+# ideographic space), in code-point order.
+WHITE_SPACE = "".join(
+    chr(c) for c in (
+        0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+        0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+        0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
+)
 
 AMOUNT = "decimal(28,8)"
 
-_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DIGITS_RE = r"^[0-9]+$"
-_SIGNED_INT_RE = r"^[+-]?[0-9]+$"
+_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DIGITS_RE = r"^[0-9]+\z"
+_SIGNED_INT_RE = r"^[+-]?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -57,12 +65,12 @@ def null_tokens_to_null(col: Column | str, tokens=NULL_TOKENS) -> Column:
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space (a character trim, no regex)."""
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def _no_commas(col: Column | str) -> Column:
-    return strip_ws(F.regexp_replace(_c(col), ",", ""))
+    return strip_ws(F.translate(_c(col), ",", ""))
 
 
 def parse_amount(col: Column | str, dtype: str = AMOUNT) -> Column:
@@ -90,7 +98,7 @@ def parse_lots(col: Column | str) -> Column:
 def parse_number(col: Column | str) -> Column:
     """Vendor numeric value to double; '#N/A ...' and other text give null."""
     s = strip_ws(col)
-    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), s.try_cast("double"))
+    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), s.try_cast("double"))
 
 
 def side_sign(col: Column | str) -> Column:

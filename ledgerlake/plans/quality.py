@@ -85,11 +85,11 @@ FROM p GROUP BY 1, 2
 # Per-feed layout of the trade date cell, as a regular expression for the
 # shape and a datetime pattern for the calendar check.
 TRADE_DATE_LAYOUTS = {
-    "uk_trades": (r"^[0-9]{8}$", "yyyyMMdd"),
-    "us_trades": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    "clearer_trades": (r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$", "dd-MMM-yyyy"),
-    "client_trades": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
-    "closeouts": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    "uk_trades": (r"^[0-9]{8}\z", "yyyyMMdd"),
+    "us_trades": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
+    "clearer_trades": (r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}\z", "dd-MMM-yyyy"),
+    "client_trades": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "dd/MM/yyyy"),
+    "closeouts": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
 }
 
 
@@ -119,12 +119,12 @@ def statement_validation(spark: SparkSession, base: str) -> DataFrame:
     price = strip_ws(F.regexp_replace("price", ",", ""))
     side = F.upper(strip_ws("buy_sell"))
     checks = {
-        "account_no": F.coalesce(F.col("account_no").rlike(r"^[0-9]{8}$"), F.lit(False)),
+        "account_no": F.coalesce(F.col("account_no").rlike(r"^[0-9]{8}\z"), F.lit(False)),
         "trade_date": _valid_trade_date(),
         "buy_sell": (F.col("feed") == "closeouts") | F.coalesce(side.isin("B", "S", "BUY", "SELL"), F.lit(False)),
-        "qty": F.coalesce(qty.rlike(r"^[0-9]+$"), F.lit(False)),
-        "price": F.coalesce(price.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), F.lit(False)),
-        "currency": F.coalesce(F.col("currency").rlike(r"^[A-Z]{3}$"), F.lit(False)),
+        "qty": F.coalesce(qty.rlike(r"^[0-9]+\z"), F.lit(False)),
+        "price": F.coalesce(price.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), F.lit(False)),
+        "currency": F.coalesce(F.col("currency").rlike(r"^[A-Z]{3}\z"), F.lit(False)),
     }
     failures = F.filter(
         F.array(*[

@@ -15,7 +15,7 @@ no Python runs on the executors.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,6 @@ class Feed:
     null_tokens: bool = False
     amounts: tuple = ()
     file_suffix: str | None = None
-    renames: tuple = field(default=())
 
 
 FEEDS = {
@@ -108,16 +107,6 @@ def client_from_file_name(file_name: Column | str = "file_name") -> Column:
     return F.when(fn.contains(" - "), F.regexp_replace(after, r"\.csv$", ""))
 
 
-def feed_input(spark: SparkSession, base: str, feed: Feed) -> DataFrame:
-    """The feed's landed lines; date-replace feeds keep the latest delivery."""
-    lines = read_table(spark, base, feed.table).filter(F.col("feed") == feed.name)
-    if feed.file_suffix:
-        lines = lines.filter(F.col("file_name").endswith(feed.file_suffix))
-    if feed.mode == REPLACE:
-        lines = latest_delivery(lines)
-    return lines
-
-
 def shape_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """Project landed lines onto the feed's target columns."""
     cols = [business_date(feed.date_rule).alias(feed.date_column), F.col("file_name"), F.col("line_no")]

@@ -130,49 +130,55 @@ def fifo_realised_pnl(spark: SparkSession, base: str) -> DataFrame:
     matched buy notionals; the open remainder's cost is the open units'
     notional.
 
-    ``before`` is a two-level running sum: per (key, side, rec_date) day
-    totals, prefixed over dates (one row per day), plus a running sum within
-    the day.  A hot account therefore never needs its whole history in one
-    task, only one day of one contract.
+    ``before`` is a two-level running sum: a running sum within each
+    (account, contract, side, day), plus the sum of the earlier days taken
+    from a small day-level table (one row per key, side and day).  A hot
+    account therefore never needs its whole history in one task, only one
+    day of one contract.  The lines are hash-partitioned once on a struct of
+    (key, side, day) - struct equality matches null fields, like the grouping
+    does - and the window, the day totals and the join back all reuse that
+    partitioning, so the lines are read and shuffled once.
     """
     lines = _broker_trades(spark, base, ["account_no", "contract", "buy_sell", "qty", "price"])
     legs = lines.select(
-        "account_no", "contract", "rec_date", "feed", "file_name", "line_no",
+        F.struct("account_no", "contract").alias("k"),
+        "rec_date", "feed", "file_name", "line_no",
         side_sign("buy_sell").alias("side"),
         parse_quantity("qty").alias("qty"),
         parse_amount("price").alias("price"),
     ).filter(F.col("side").isNotNull() & F.col("qty").isNotNull() & F.col("price").isNotNull())
+    legs = legs.withColumn("kd", F.struct("k", "side", "rec_date")).repartition("kd")
 
-    key = ["account_no", "contract"]
-    day_tot = legs.groupBy(*key, "side", "rec_date").agg(F.sum("qty").alias("day_qty"))
-    w_days = Window.partitionBy(*key, "side").orderBy("rec_date").rowsBetween(Window.unboundedPreceding, -1)
-    day_prefix = day_tot.withColumn("before_day", F.coalesce(F.sum("day_qty").over(w_days), F.lit(0))).drop("day_qty")
-
-    w_in_day = (
-        Window.partitionBy(*key, "side", "rec_date")
-        .orderBy("feed", "file_name", "line_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    w_in_day = Window.partitionBy("kd").orderBy("feed", "file_name", "line_no").rowsBetween(
+        Window.unboundedPreceding, -1
     )
     legs = legs.withColumn("before_in_day", F.coalesce(F.sum("qty").over(w_in_day), F.lit(0)))
-    jk = key + ["side", "rec_date"]
-    day_prefix = day_prefix.select(*[F.col(c).alias("p_" + c) for c in jk], "before_day")
-    legs = legs.join(day_prefix, on=_null_safe_keys(jk, "p_")).select(
-        *key, "side", "qty", "price", (F.col("before_in_day") + F.col("before_day")).alias("before")
-    )
 
-    totals = legs.groupBy(*key).agg(
-        F.sum(F.when(F.col("side") == 1, F.col("qty")).otherwise(0)).alias("tb"),
-        F.sum(F.when(F.col("side") == -1, F.col("qty")).otherwise(0)).alias("ts"),
-    ).select(*[F.col(c).alias("t_" + c) for c in key], "tb", "ts")
-    legs = legs.join(totals, on=_null_safe_keys(key, "t_")).select(*key, "side", "qty", "price", "before", "tb", "ts")
+    days = legs.groupBy("kd").agg(F.sum("qty").alias("day_qty")).select(
+        "kd", F.col("kd.k").alias("k"), F.col("kd.side").alias("side"), F.col("kd.rec_date").alias("rec_date"),
+        "day_qty",
+    )
+    w_prior = Window.partitionBy("k", "side").orderBy("rec_date").rowsBetween(Window.unboundedPreceding, -1)
+    w_key = Window.partitionBy("k")
+    days = days.select(
+        "kd",
+        F.coalesce(F.sum("day_qty").over(w_prior), F.lit(0)).alias("before_day"),
+        F.sum(F.when(F.col("side") == 1, F.col("day_qty")).otherwise(0)).over(w_key).alias("tb"),
+        F.sum(F.when(F.col("side") == -1, F.col("day_qty")).otherwise(0)).over(w_key).alias("ts"),
+    )
+    legs = legs.join(days, "kd").withColumn("before", F.col("before_in_day") + F.col("before_day"))
     matched = F.greatest(F.lit(0), F.least(F.col("qty"), F.least("tb", "ts") - F.col("before")))
     legs = legs.withColumn("matched", matched).withColumn("open", F.col("qty") - F.col("matched"))
-    return legs.groupBy(*key).agg(
+    out = legs.groupBy("k").agg(
         F.first(F.least("tb", "ts")).alias("matched_qty"),
         F.sum(-F.col("side") * F.col("price") * F.col("matched")).cast("decimal(28,8)").alias("realised_points"),
         F.first(F.col("tb") - F.col("ts")).alias("open_qty"),
         F.sum(F.col("price") * F.col("open")).cast("decimal(28,8)").alias("open_cost"),
     )
+    return out.select(
+        F.col("k.account_no").alias("account_no"), F.col("k.contract").alias("contract"),
+        "matched_qty", "realised_points", "open_qty", "open_cost",
+    )
 
 
 FIFO_REALISED_PNL_SQL = f"""
