@@ -109,3 +109,30 @@ def py_shift_business_days(d: _dt.date, n: int) -> _dt.date:
         if d.weekday() < 5:
             n -= step
     return d
+
+
+# Date layouts used in file names and statement cells, as datetime patterns.
+DATE_LAYOUTS = {
+    "iso": "yyyy-MM-dd",
+    "compact": "yyyyMMdd",
+    "day_first": "ddMMyyyy",
+    "day_first_short": "ddMMyy",
+    "dashed": "dd-MM-yyyy",
+    "month_name": "dd-MMM-yyyy",
+    "dotted": "dd.MM.yyyy",
+}
+
+
+def date_token(date: Column | str, layout: str) -> Column:
+    """A date formatted in one of ``DATE_LAYOUTS`` (or a datetime pattern)."""
+    return F.date_format(_c(date), DATE_LAYOUTS.get(layout, layout))
+
+
+def parse_date_token(text: Column | str, layout: str) -> Column:
+    """Text in one of ``DATE_LAYOUTS`` (or a datetime pattern) to a date; null when it does not parse."""
+    return F.try_to_date(_c(text), DATE_LAYOUTS.get(layout, layout))
+
+
+def previous_day_midnight(date: Column | str) -> Column:
+    """The calendar day before ``date``, as a timestamp at midnight."""
+    return F.date_sub(_c(date), 1).cast("timestamp_ntz")

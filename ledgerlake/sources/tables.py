@@ -28,9 +28,35 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Fact tables whose rows grow with the data, with a key that spreads them.
+SPREAD_KEYS = {
+    TRADE_LINES: ("file_name", "line_no"),
+    POSITION_LINES: ("file_name", "line_no"),
+    BALANCE_LINES: ("file_name", "line_no"),
+    FILLS: ("file_name", "fill_time"),
+    QUOTES: ("ticker", "quote_date"),
+    CLIENT_BALANCES: ("client", "balance_date"),
+    MAIL_MESSAGES: ("message_no",),
+    SHEET_ROWS: ("file_name", "row_no"),
+}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored under ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    """Read table ``name`` stored under ``base``.
+
+    A large table normally arrives in many file splits, one task each.  A
+    fact table stored as fewer splits than the session has cores (a single
+    Parquet row group, say) is hash-spread on its key so that the per-row
+    parsing after the scan runs on every core; projections and filters are
+    still pushed below the spread into the scan.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    keys = SPREAD_KEYS.get(name)
+    if keys:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *keys)
+    return df
 
 
 def table_scan(spark: SparkSession, base: str, name: str, columns=None, predicate=None) -> DataFrame:

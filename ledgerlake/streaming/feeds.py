@@ -3,8 +3,8 @@
 Landed statement lines are read with the file stream source; each micro
 batch is handled in ``foreachBatch``:
 
-1. The batch's rows are written under ``landed/batch_id=<epoch>`` by
-   overwrite, so a replayed epoch rewrites the same folder and nothing is
+1. The batch's rows are written under ``landed/batch_id=<epoch>``
+   (partitioned by rec_date) by overwrite, so a replayed epoch rewrites the same folder and nothing is
    loaded twice.
 2. Every (feed, rec_date) the batch touched is recomputed from all landed
    rows of that date - append feeds keep every row, the others the latest
@@ -57,8 +57,10 @@ def statement_batch_writer(work: str, append_feeds, columns):
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         dated = batch.withColumn("rec_date", statement_date("feed", "file_name"))
-        clustered(dated, ["feed", "rec_date"], ["file_name", "line_no"]).write.mode("overwrite").partitionBy(
-            "feed", "rec_date"
+        # The landed history is only ever pruned by date, so it is partitioned
+        # by date alone (fewer, larger files than per feed and date).
+        clustered(dated, ["rec_date"], ["feed", "file_name", "line_no"]).write.mode("overwrite").partitionBy(
+            "rec_date"
         ).parquet(f"{landed_path}/batch_id={epoch_id}")
         touched = dated.select("feed", "rec_date").distinct()
         if touched.limit(1).count() == 0:

@@ -105,3 +105,17 @@ def test_usd_pair(spark):
     ccy, cross = usd_pair("p")
     assert [tuple(r) for r in df.select(ccy, cross).collect()] == [("USD", "JPY"), ("USD", "EUR"), ("USD", "XAU")]
     assert F is not None
+
+
+def test_date_tokens(spark):
+    from ledgerlake.functions.dates import date_token, parse_date_token, previous_day_midnight
+
+    df = spark.createDataFrame([(dt.date(2021, 3, 1),)], "d date")
+    got = df.select(*[date_token("d", k) for k in
+                      ("iso", "compact", "day_first", "day_first_short", "dashed", "month_name", "dotted")],
+                    previous_day_midnight("d")).first()
+    assert tuple(got)[:7] == ("2021-03-01", "20210301", "01032021", "010321", "01-03-2021", "01-Mar-2021",
+                              "01.03.2021")
+    assert got[7] == dt.datetime(2021, 2, 28)
+    texts = spark.createDataFrame([("01.03.2021",), ("31.02.2021",)], "t string")
+    assert [r[0] for r in texts.select(parse_date_token("t", "dotted")).collect()] == [dt.date(2021, 3, 1), None]
