@@ -45,20 +45,30 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``base``.
 
     A large table normally arrives in many file splits, one task each.  A
-    fact table stored as fewer splits than the session has cores (a single
-    Parquet row group, say) is hash-spread on its key so that the per-row
-    parsing after the scan runs on every core; projections and filters are
-    still pushed below the spread into the scan.
+    large fact table stored as fewer splits than the session has cores (one
+    big Parquet row group, say) is hash-spread on its key so that the
+    per-row parsing after the scan runs on every core; projections and
+    filters are still pushed below the spread into the scan.  Small tables
+    are read as they are.
     """
     df = spark.read.parquet(table_path(base, name))
     keys = SPREAD_KEYS.get(name)
     if keys:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() < cores and _size_in_bytes(df) >= SPREAD_MIN_BYTES:
             df = df.repartition(cores, *keys)
     return df
 
 
+# Below this size an extra shuffle costs more than parallel parsing saves.
+SPREAD_MIN_BYTES = 128 * 1024 * 1024
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a scan (the files' size on disk)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def table_scan(spark: SparkSession, base: str, name: str, columns=None, predicate=None) -> DataFrame:
     """Read a table with an optional projection and filter (pushed to the scan)."""
     df = read_table(spark, base, name)
