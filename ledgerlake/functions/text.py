@@ -108,3 +108,8 @@ def side_sign(col: Column | str) -> Column:
     """
     s = F.upper(strip_ws(col))
     return F.when(s.isin("B", "BUY"), F.lit(1)).when(s.isin("S", "SELL"), F.lit(-1))
+
+
+def percent_to_fraction(col: Column | str) -> Column:
+    """A percentage (e.g. 4.25) as a fraction (0.0425)."""
+    return _c(col) / F.lit(100.0)

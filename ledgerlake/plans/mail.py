@@ -32,9 +32,14 @@ def roll_back_to_weekday(d: Column) -> Column:
     return F.when(F.weekday(d) >= 5, F.date_sub(d, F.weekday(d) - 4)).otherwise(d)
 
 
-def select_messages(messages: DataFrame, sender: str) -> DataFrame:
-    """Messages whose sender contains ``sender``, in any case."""
-    return messages.filter(F.lower("sender").contains(sender.lower()))
+def select_messages(messages: DataFrame, sender: str, since=None, before=None) -> DataFrame:
+    """Messages whose sender contains ``sender`` (any case), received in ``[since, before)`` if given."""
+    out = messages.filter(F.lower("sender").contains(sender.lower()))
+    if since is not None:
+        out = out.filter(F.col("received_on") >= F.lit(since))
+    if before is not None:
+        out = out.filter(F.col("received_on") < F.lit(before))
+    return out
 
 
 def mail_attachment_lines(spark: SparkSession, base: str) -> DataFrame:

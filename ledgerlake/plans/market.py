@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.fx import format_rate, usd_pair
-from ledgerlake.functions.text import parse_number
+from ledgerlake.functions.text import parse_number, percent_to_fraction
+from ledgerlake.operators.joins import attach_quotes
 from ledgerlake.sources.tables import QUOTES, RATE_BENCHMARKS, SECURITIES, read_table
 
 # The 17 currency pairs whose closing quotes give the daily exchange rates,
@@ -49,16 +50,25 @@ def quote_snapshot(quotes: DataFrame, tickers: DataFrame | None, fields) -> Data
     return latest_quotes(sel)
 
 
-def pivot_fields(quotes: DataFrame, fields, key=("ticker", "quote_date")) -> DataFrame:
+def pivot_fields(quotes: DataFrame, fields, key=("ticker", "quote_date"), strict: bool = False) -> DataFrame:
     """Long quotes to one row per key with one text column per field.
 
     The input holds at most one row per (key, field) (see ``latest_quotes``);
     the pivot is a grouped aggregation with a fixed column list, so it needs
-    no extra pass to discover the fields.
+    no extra pass to discover the fields.  With ``strict``, a field quoted
+    twice for one key fails the job instead of keeping the greatest value.
     """
-    return quotes.groupBy(*key).agg(
-        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields]
+    aggs = [F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields]
+    if not strict:
+        return quotes.groupBy(*key).agg(*aggs)
+    counts = [F.count(F.when(F.col("field") == f, 1)).alias(f"_n_{f}") for f in fields]
+    wide = quotes.groupBy(*key).agg(*aggs, *counts)
+    repeated = F.greatest(*[F.col(f"_n_{f}") for f in fields]) if len(fields) > 1 else F.col(f"_n_{fields[0]}")
+    # The check sits in a filter so the optimizer cannot prune it away.
+    checked = wide.filter(
+        F.when(repeated > 1, F.raise_error(F.lit("a field is quoted twice for one key"))).isNull()
     )
+    return checked.drop(*[f"_n_{f}" for f in fields])
 
 
 def fx_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +126,7 @@ def benchmark_rates(spark: SparkSession, base: str) -> DataFrame:
     rows = wide.select(
         F.col("ticker").alias("benchmark_ticker"),
         F.col("CRNCY").alias("currency_code"),
-        (parse_number("PX_LAST") / F.lit(100.0)).alias("interest_rate"),
+        percent_to_fraction(parse_number("PX_LAST")).alias("interest_rate"),
         F.col("quote_date").alias("valid_to"),
     )
     aliases = F.when(F.col("currency_code") == "CNY", F.array(F.lit("CNY"), F.lit("CNH"))).otherwise(
@@ -149,17 +159,14 @@ def _bond_parameters_with_product(spark: SparkSession, base: str) -> DataFrame:
         F.explode(F.array(*[F.lit(d) for d in run_dates]) if run_dates else F.array().cast("array<date>")).alias("ts"),
     )
     snap = latest_quotes(quotes.filter(F.col("field").isin(list(BOND_FIELDS))))
-    wide = pivot_fields(snap, BOND_FIELDS).withColumnRenamed("ticker", "q_ticker")
-    joined = dated.join(
-        wide, (dated.vendor_ticker == wide.q_ticker) & (dated.ts == wide.quote_date), "left"
-    )
+    joined = attach_quotes(dated, pivot_fields(snap, BOND_FIELDS), "vendor_ticker", "ts")
     return joined.select(
         "vendor_ticker", "security_code", "product_code",
         F.col("ACCRUED_BASIS").alias("accrued_basis"),
         parse_number("DAYS_ACC").alias("days_acc"),
         parse_number("PX_LAST").alias("px_last"),
         parse_number("TKT_ACCRUED").alias("tkt_accrued"),
-        (parse_number("INT_ACC") / F.lit(100.0)).alias("int_acc"),
+        percent_to_fraction(parse_number("INT_ACC")).alias("int_acc"),
         "ts",
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import py_shift_business_days
 from ledgerlake.functions.text import NULL_TOKENS, null_tokens_to_null
 from ledgerlake.operators.columns import clean_header, client_from_name
+from ledgerlake.operators.joins import scope_anti_join
 from ledgerlake.plans import balances, mapping, market, positions, quality, statements, workbooks
 from ledgerlake.sinks.export import export_delimited, export_workbooks
 from ledgerlake.sinks.tables import (
@@ -80,7 +81,7 @@ def publish_security_prices(spark: SparkSession, base: str, path: str, day: _dt.
     scope = read_table(spark, base, SECURITIES).filter(F.col("product_code").isin(list(market.PRICED_PRODUCTS)))
     if path_exists(spark, path):
         current = spark.read.parquet(path).filter(F.col("date") == F.lit(day))
-        kept = current.join(scope.select("security_code"), "security_code", "left_anti").select(*new.columns)
+        kept = scope_anti_join(current, scope, "security_code").select(*new.columns)
         day_rows = kept.unionByName(new)
     else:
         day_rows = new

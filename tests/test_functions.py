@@ -119,3 +119,20 @@ def test_date_tokens(spark):
     assert got[7] == dt.datetime(2021, 2, 28)
     texts = spark.createDataFrame([("01.03.2021",), ("31.02.2021",)], "t string")
     assert [r[0] for r in texts.select(parse_date_token("t", "dotted")).collect()] == [dt.date(2021, 3, 1), None]
+
+
+def test_strict_pivot_refuses_repeated_fields(spark):
+    import pytest
+
+    from ledgerlake.plans.market import pivot_fields
+
+    quotes = spark.createDataFrame(
+        [("T", "PX_LAST", "1", dt.date(2024, 1, 2)), ("T", "PX_LAST", "2", dt.date(2024, 1, 2)),
+         ("T", "CRNCY", "USD", dt.date(2024, 1, 2))],
+        "ticker string, field string, value string, quote_date date",
+    )
+    assert pivot_fields(quotes, ("PX_LAST", "CRNCY")).first()["PX_LAST"] == "2"
+    with pytest.raises(Exception):
+        pivot_fields(quotes, ("PX_LAST", "CRNCY"), strict=True).collect()
+    single = quotes.filter("value <> '2'")
+    assert pivot_fields(single, ("PX_LAST", "CRNCY"), strict=True).first()["CRNCY"] == "USD"
