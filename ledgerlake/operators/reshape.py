@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.market import pivot_fields
@@ -16,9 +16,18 @@ def distinct_rows(df: DataFrame, columns=None) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys, order) -> DataFrame:
-    """The first row of each key by an explicit order (ties broken by the order's later columns)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """The first row of each key by the ascending columns ``order``.
+
+    Ties are broken by the remaining columns, so the result does not depend
+    on input order.  It is an aggregation (the minimum of a struct led by the
+    order columns), not a window: each task keeps one candidate per key
+    before the shuffle, so a key holding most of the rows is combined
+    map-side instead of landing whole in one task.
+    """
+    keys, order = list(keys), list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    return best.select(*[F.col(c) if c in keys else F.col("_first").getField(c).alias(c) for c in df.columns])
 
 
 def union_tagged(frames, tag_column: str, tags) -> DataFrame:

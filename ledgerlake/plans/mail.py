@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import shift_business_days
 from ledgerlake.functions.text import NULL_TOKENS, null_tokens_to_null
+from ledgerlake.operators.reshape import first_per_key
 from ledgerlake.sources.mail import attachment_lines, mail_attachments
 from ledgerlake.sources.tables import MAIL_MESSAGES, read_table
 
@@ -61,8 +62,7 @@ def mail_attachment_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _first_per_name(att: DataFrame) -> DataFrame:
-    w = Window.partitionBy("run_date", "attachment").orderBy("message_no", "part_seq")
-    return att.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return first_per_key(att, ["run_date", "attachment"], ["message_no", "part_seq"])
 
 
 def _parse_rows(att: DataFrame, columns, date_name: str, date_col: str) -> DataFrame:

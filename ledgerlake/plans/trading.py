@@ -20,6 +20,8 @@ from ledgerlake.sources.tables import FILLS, TRADE_LINES, read_table
 
 TOP_CONTRACTS = 10
 OUTLIER_DEVIATION = 0.20
+# Most lines of one FIFO window partition (one file, account, contract, side and day) held by a task.
+FIFO_BLOCK_LINES = 1_000_000
 
 
 def _null_safe_keys(cols, prefix):
@@ -119,7 +121,7 @@ WHERE m.median_price <> 0 AND abs(CAST(c.price AS DOUBLE) / m.median_price - 1)
 """
 
 
-def fifo_realised_pnl(spark: SparkSession, base: str) -> DataFrame:
+def fifo_realised_pnl(spark: SparkSession, base: str, block_lines: int = FIFO_BLOCK_LINES) -> DataFrame:
     """First-in first-out matching of buys and sells per (account_no, contract).
 
     Under FIFO with netting, the k-th unit bought always closes against the
@@ -130,14 +132,17 @@ def fifo_realised_pnl(spark: SparkSession, base: str) -> DataFrame:
     matched buy notionals; the open remainder's cost is the open units'
     notional.
 
-    ``before`` is a two-level running sum: a running sum within each
-    (account, contract, side, day), plus the sum of the earlier days taken
-    from a small day-level table (one row per key, side and day).  A hot
-    account therefore never needs its whole history in one task, only one
-    day of one contract.  The lines are hash-partitioned once on a struct of
-    (key, side, day) - struct equality matches null fields, like the grouping
-    does - and the window, the day totals and the join back all reuse that
-    partitioning, so the lines are read and shuffled once.
+    ``before`` is a two-level running sum over blocks.  A block is a run of
+    at most ``block_lines`` consecutive lines of one file for one (account,
+    contract, side, day); blocks follow the matching order (day, feed, file,
+    line).  Within a block a window gives the running sum; the sum of the
+    earlier blocks comes from a small block-level table (one row per block).
+    So however hot an account, contract or day is, no task holds more than
+    ``block_lines`` lines of one window partition.  The lines are
+    hash-partitioned once on the block struct - struct equality matches null
+    fields, like the grouping does - and the window, the block totals and the
+    join back all reuse that partitioning, so the lines are read and shuffled
+    once.
     """
     lines = _broker_trades(spark, base, ["account_no", "contract", "buy_sell", "qty", "price"])
     legs = lines.select(
@@ -147,26 +152,28 @@ def fifo_realised_pnl(spark: SparkSession, base: str) -> DataFrame:
         parse_quantity("qty").alias("qty"),
         parse_amount("price").alias("price"),
     ).filter(F.col("side").isNotNull() & F.col("qty").isNotNull() & F.col("price").isNotNull())
-    legs = legs.withColumn("kd", F.struct("k", "side", "rec_date")).repartition("kd")
-
-    w_in_day = Window.partitionBy("kd").orderBy("feed", "file_name", "line_no").rowsBetween(
-        Window.unboundedPreceding, -1
+    block = F.struct(
+        "k", "side", "rec_date", "feed", "file_name", F.floor(F.col("line_no") / block_lines).alias("part")
     )
-    legs = legs.withColumn("before_in_day", F.coalesce(F.sum("qty").over(w_in_day), F.lit(0)))
+    legs = legs.withColumn("blk", block).repartition("blk")
+
+    w_in_block = Window.partitionBy("blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    legs = legs.withColumn("before_in_block", F.coalesce(F.sum("qty").over(w_in_block), F.lit(0)))
 
-    days = legs.groupBy("kd").agg(F.sum("qty").alias("day_qty")).select(
-        "kd", F.col("kd.k").alias("k"), F.col("kd.side").alias("side"), F.col("kd.rec_date").alias("rec_date"),
-        "day_qty",
+    blocks = legs.groupBy("blk").agg(F.sum("qty").alias("block_qty")).select(
+        "blk", F.col("blk.k").alias("k"), F.col("blk.side").alias("side"), "block_qty",
     )
-    w_prior = Window.partitionBy("k", "side").orderBy("rec_date").rowsBetween(Window.unboundedPreceding, -1)
+    w_prior = Window.partitionBy("k", "side").orderBy(
+        "blk.rec_date", "blk.feed", "blk.file_name", "blk.part"
+    ).rowsBetween(Window.unboundedPreceding, -1)
     w_key = Window.partitionBy("k")
-    days = days.select(
-        "kd",
-        F.coalesce(F.sum("day_qty").over(w_prior), F.lit(0)).alias("before_day"),
-        F.sum(F.when(F.col("side") == 1, F.col("day_qty")).otherwise(0)).over(w_key).alias("tb"),
-        F.sum(F.when(F.col("side") == -1, F.col("day_qty")).otherwise(0)).over(w_key).alias("ts"),
+    blocks = blocks.select(
+        "blk",
+        F.coalesce(F.sum("block_qty").over(w_prior), F.lit(0)).alias("before_block"),
+        F.sum(F.when(F.col("side") == 1, F.col("block_qty")).otherwise(0)).over(w_key).alias("tb"),
+        F.sum(F.when(F.col("side") == -1, F.col("block_qty")).otherwise(0)).over(w_key).alias("ts"),
     )
-    legs = legs.join(days, "kd").withColumn("before", F.col("before_in_day") + F.col("before_day"))
+    legs = legs.join(blocks, "blk").withColumn("before", F.col("before_in_block") + F.col("before_block"))
     matched = F.greatest(F.lit(0), F.least(F.col("qty"), F.least("tb", "ts") - F.col("before")))
     legs = legs.withColumn("matched", matched).withColumn("open", F.col("qty") - F.col("matched"))
     out = legs.groupBy("k").agg(

@@ -40,7 +40,7 @@ def simulate(lines):
     return out
 
 
-def _check(spark, base):
+def _check(spark, base, **kwargs):
     from ledgerlake.functions.text import parse_amount, parse_quantity, side_sign
 
     lines = trading._broker_trades(spark, base, ["account_no", "contract", "buy_sell", "qty", "price"])
@@ -51,7 +51,7 @@ def _check(spark, base):
     expected = simulate([(r[0], r[1], tuple(r[2]), r[3], r[4], r[5]) for r in legs])
     got = {
         (r.account_no, r.contract): (r.matched_qty, r.realised_points, r.open_qty, r.open_cost)
-        for r in trading.fifo_realised_pnl(spark, base).collect()
+        for r in trading.fifo_realised_pnl(spark, base, **kwargs).collect()
     }
     assert got.keys() == expected.keys()
     for k, (m, pts, oq, cost) in expected.items():
@@ -65,6 +65,12 @@ def test_fifo_matches_simulation_on_sample_tables(spark, data_dir):
     _check(spark, f"{data_dir}/odd")
 
 
+def test_fifo_with_tiny_blocks(spark, data_dir):
+    """Blocks of two lines: every file's lines span many blocks, as a hot key's would."""
+    _check(spark, f"{data_dir}/sf0.001", block_lines=2)
+    _check(spark, f"{data_dir}/odd", block_lines=2)
+
+
 def test_fifo_flips_and_copies(spark, tmp_path):
     """A position that flips side, an exact copy and an unparsable quantity (made-up rows)."""
     t0 = dt.datetime(2024, 1, 3, 20, 0)
