@@ -322,3 +322,28 @@ def reconcile_trade_prices(spark: SparkSession, base: str, tolerance: float = 0.
         .when(rel > tolerance, "price_break")
         .otherwise("matched"),
     )
+
+
+RECONCILE_TRADE_PRICES_SQL = f"""
+WITH c AS (
+  SELECT {q.first8_sql()} AS trade_date, account_no AS account, contract,
+         CASE {q.side_sql('buy_sell')} WHEN 1 THEN 'B' WHEN -1 THEN 'S' END AS side,
+         {q.quantity_sql('qty')} AS qty, CAST({q.amount_sql('price')} AS DOUBLE) AS price, true AS is_clearer
+  FROM {q.latest_sql('trade_lines', ('clearer_trades',))}),
+f AS (SELECT CAST(fill_time AS DATE) AS trade_date, account_number AS account, contract, side, qty, price,
+             false AS is_clearer FROM fills),
+a AS (SELECT trade_date, account, contract, side,
+             sum(qty) FILTER (WHERE is_clearer) AS clearer_qty, sum(qty * price) FILTER (WHERE is_clearer) AS cn,
+             sum(qty) FILTER (WHERE NOT is_clearer) AS firm_qty, sum(qty * price) FILTER (WHERE NOT is_clearer) AS fn
+      FROM (SELECT * FROM c UNION ALL SELECT * FROM f)
+      WHERE side IN ('B', 'S') AND qty IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2, 3, 4),
+o AS (SELECT trade_date, account, contract, side,
+             clearer_qty, CASE WHEN clearer_qty <> 0 THEN cn / clearer_qty END AS clearer_avg_price,
+             firm_qty, CASE WHEN firm_qty <> 0 THEN fn / firm_qty END AS firm_avg_price FROM a)
+SELECT *, clearer_avg_price - firm_avg_price AS price_difference,
+       CASE WHEN firm_qty IS NULL THEN 'clearer_only' WHEN clearer_qty IS NULL THEN 'firm_only'
+            WHEN clearer_qty <> firm_qty THEN 'quantity_break'
+            WHEN abs(clearer_avg_price - firm_avg_price) / greatest(abs(firm_avg_price), 1e-12) > 0.0001
+            THEN 'price_break' ELSE 'matched' END AS status
+FROM o
+"""

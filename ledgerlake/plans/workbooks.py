@@ -103,6 +103,10 @@ psk AS (SELECT * FROM ps WHERE pnl IS NULL OR pnl <> 0)
 
 PURCHASE_SALE_SQL = PURCHASE_SALE_BASE_SQL + "SELECT * FROM psk"
 
+PURCHASE_SALE_QUARANTINE_SQL = (
+    PURCHASE_SALE_BASE_SQL + f"SELECT file_name, kept AS kept_columns FROM k WHERE kept <> {PURCHASE_SALE_COLUMNS}"
+)
+
 
 def financial_summary(spark: SparkSession, base: str) -> DataFrame:
     """Numbered item rows of the financial-summary sheets: label, currency and amount as text."""

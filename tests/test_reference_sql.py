@@ -34,6 +34,7 @@ CASES = {
     "top_contracts_by_volume": (trading.top_contracts_by_volume, trading.TOP_CONTRACTS_BY_VOLUME_SQL),
     "trade_price_outliers": (trading.trade_price_outliers, trading.TRADE_PRICE_OUTLIERS_SQL),
     "fifo_realised_pnl": (trading.fifo_realised_pnl, trading.FIFO_REALISED_PNL_SQL),
+    "reconcile_trade_prices": (trading.reconcile_trade_prices, trading.RECONCILE_TRADE_PRICES_SQL),
     "heavy_hitter_accounts": (trading.heavy_hitter_accounts, trading.HEAVY_HITTER_ACCOUNTS_SQL),
     "balance_changes": (balances.balance_changes, balances.BALANCE_CHANGES_SQL),
     "usd_balances": (balances.usd_balances, balances.USD_BALANCES_SQL),
@@ -50,6 +51,7 @@ CASES = {
     "quote_coverage": (market.quote_coverage, market.QUOTE_COVERAGE_SQL),
     "price_move_checks": (market.price_move_checks, market.PRICE_MOVE_CHECKS_SQL),
     "purchase_sale": (workbooks.purchase_sale, workbooks.PURCHASE_SALE_SQL),
+    "purchase_sale_quarantine": (workbooks.purchase_sale_quarantine, workbooks.PURCHASE_SALE_QUARANTINE_SQL),
     "financial_summary": (workbooks.financial_summary, workbooks.FINANCIAL_SUMMARY_SQL),
     "defined_settlements": (workbooks.defined_settlements, workbooks.DEFINED_SETTLEMENTS_SQL),
     "product_match_audit": (workbooks.product_match_audit, workbooks.PRODUCT_MATCH_AUDIT_SQL),
