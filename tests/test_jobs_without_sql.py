@@ -11,7 +11,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake import streaming
 from ledgerlake.functions.dates import py_shift_business_days, statement_date
