@@ -10,8 +10,9 @@
    the pair is dropped if the posterior probability that it reaches the
    threshold has fallen below ``miss``.
 4. Survivors are confirmed on the full shingle sets, by integer arithmetic.
-5. Linked classes form components.  Pairs that share a band but lie in
-   different components are then compared too, so no link is lost to step 2.
+5. Linked classes form components.  Classes that share a band but lie in
+   different components are then compared too, block by block inside a task, so
+   no link is lost to step 2 and pairs that don't link never leave the task.
 
 Null or word-less texts have an empty set and link with nothing.  A null id
 takes part like any other but never names a component.  Rows with one id are
@@ -35,6 +36,8 @@ from ledgerlake.sources.tables import table_path
 
 HASHES = 100
 BATCH = 20
+# Classes that a task compares with as many others at a time
+BLOCK = 256
 
 _FLIP = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None]
 _TIMES = (mix(np.arange(501, HASHES + 501, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -142,6 +145,35 @@ def _confirmed(percent: int):
     return run
 
 
+def _compared(rows: int, percent: int, miss: float):
+    """The links between two blocks of classes (or within one), as far as they join different components."""
+    needed = least_matches(percent, miss)
+
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        ids, least = table["id"].to_numpy(), table["component"].to_numpy().copy()
+        own, first, second = table["own"].to_numpy(), key[1].as_py(), key[2].as_py()
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        bands = np.ascontiguousarray(signatures[:, : HASHES // rows * rows]).view([("", np.uint32)] * rows)
+        bands = np.stack([np.unique(bands[:, k], return_inverse=True)[1] for k in range(bands.shape[1])], axis=1)
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        sizes, found = np.array([len(s) for s in sets]), []
+        for x in np.flatnonzero(own == first):
+            others = (own == second) & (least != least[x]) & (100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x]))
+            others = np.flatnonzero(others)
+            others = others[(bands[others] == bands[x]).any(axis=1)]
+            same = signatures[others] == signatures[x]
+            keep = np.all([same[:, : k * BATCH].sum(axis=1) >= needed[k] for k in range(1, len(needed))], axis=0)
+            for y in others[keep]:
+                if least[x] != least[y]:
+                    common = int((sets[y][np.minimum(np.searchsorted(sets[y], sets[x]), sizes[y] - 1)] == sets[x]).sum())
+                    if 100 * common >= percent * (sizes[x] + sizes[y] - common):
+                        found.append((ids[x], ids[y]))
+                        least[least == least[y]] = least[x]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return run
+
+
 def _links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the threshold."""
     def both(frame: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -184,14 +216,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     links = stored(_links(tried, classes, sets, percent, miss), f"{folder}/links-drawn")
     found = stored(connected_components(links, f"{folder}/components-drawn"), f"{folder}/found")
 
-    # What is left to compare: in each band, the classes outside its largest component against all in other components.
-    placed = shared.select("band", "id", "n").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    largest = placed.groupBy("band", "component").count().groupBy("band").agg(
-        F.max(F.struct("count", "component")).getField("component").alias("largest"), F.count("*").alias("components")).where("components > 1")
-    placed = stored(placed.join(largest, "band").drop("components"), f"{folder}/placed")
-    others = placed.select("band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    rest = placed.where("component <> largest").join(others, "band").where("component <> other_component").where(close).select(*pair).distinct()
-    rest = _links(rest.join(tried, ["a", "b"], "left_anti"), classes, sets, percent, miss)
+    # What is left to compare: classes that share a band with one of another component.
+    placed = shared.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_ = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    near = connected_components(placed.join(open_, "band").select(F.col("id").alias("a"), F.col("other").alias("b")), f"{folder}/neighbourhoods")
+    near = near.select(F.col("node").alias("id"), F.col("component").alias("place"))
+    blocks = near.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = near.join(blocks, "place").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks"))).join(found.withColumnRenamed("node", "id"), "id", "left")
+    members = members.join(classes.select("id", "signature"), "id").join(sets, "id").select(
+        "place", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"), "own", "id", F.coalesce("component", "id").alias("component"), "signature", "shingles")
+    pairs = members.withColumn("first", F.least("own", "with")).withColumn("second", F.greatest("own", "with")).drop("with")
+    rest = pairs.groupBy("place", "first", "second").applyInArrow(_compared(rows, percent, miss), "a long, b long")
     final = connected_components(links.union(rest), f"{folder}/components")
 
     of_class = classes.join(final, F.col("id") == F.col("node")).select("digest", "component")
