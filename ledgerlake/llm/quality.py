@@ -1,7 +1,7 @@
 """Quality filter by importance resampling with hashed n-gram models.
 
 Two generative models count hashed words, punctuation runs and word pairs: one
-over all texts (raw), one over texts labelled good (target).  A text's
+over all texts (raw), one over up to ``examples`` texts labelled good (target).  A text's
 log-weight is the mean log ratio of its n-grams under the two, times
 ``length``, so long texts are not favoured.  Gumbel noise, fixed for each
 document and seed, is added and the ``k`` largest sums are sampled: this draws
@@ -91,16 +91,17 @@ def weighed(docs: DataFrame, ratios: np.ndarray, length: float, seed: int) -> Da
     return docs.withColumn("log_weight", log_weight("text")).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
 
 
-def resampled(docs: DataFrame, labels: DataFrame, length: float = 100.0, lost: float = 0.001, seed: int = 7) -> DataFrame:
+def resampled(docs: DataFrame, labels: DataFrame, length: float = 100.0, lost: float = 0.001, examples: int = 20_000, seed: int = 7) -> DataFrame:
     """``docs`` with ``log_weight``, ``draw`` and ``sampled``; ``labels(doc_id, quality)`` marks good texts with 1.
 
     Columns of ``docs`` with these names are replaced.
     """
-    quality = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    ratios = log_ratios(docs.select("doc_id", "text").join(quality, "doc_id", "left").select("text", (F.coalesce("quality", F.lit(0)) == 1).alias("good")))
+    quality = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
+    drawn = quality.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).withColumn("good", F.lit(True))  # bounded, so the texts needn't move
+    ratios = log_ratios(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good")))
     weights = weighed(docs, ratios, length, seed)
     scores = stored(weights.select("doc_id", "log_weight", "draw"), scratch_dir(docs.sparkSession, "quality"))
-    good = scores.join(quality.where("quality = 1"), "doc_id", "left_semi")
+    good = scores.join(quality, "doc_id", "left_semi")
     border = good.agg(F.percentile_approx("log_weight", lost, 100000)).first()[0]
     border = float("-inf") if border is None else border
     k = scores.where(F.col("log_weight") >= border).count()

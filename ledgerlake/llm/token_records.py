@@ -5,10 +5,12 @@ order (null ids first), each as one record:
 
     uint64   payload length
     uint32   masked checksum of those 8 bytes
-    payload  uint8 1 if the document has an id, else 0; int64 document id; uint32 token ids
+    payload  uint8 bytes of each token id (2 or 4); uint8 1 if the document has an id, else 0;
+             int64 document id; token ids
     uint32   masked checksum of the payload
 
-All integers are little-endian.  A checksum is the CRC-32 of the bytes, rotated
+All integers are little-endian and, but for document ids, unsigned.  Token ids take 2
+bytes if the tokenizer has no more than 65,536.  A checksum is the CRC-32 of the bytes, rotated
 right by 15 bits plus 0xA282EAD8, so that records which themselves hold
 checksums stay well checked.  ``<folder>/index`` is a Parquet table with each
 record's file, offset and length, for reads in any order.
@@ -19,6 +21,7 @@ Null texts count as empty; every document ends with ``end_id``.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -26,6 +29,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -35,7 +39,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.scratch import scratch_dir
 from ledgerlake.sources.tables import table_path
 
-_HEAD, _ID, _SUM = "<Q", "<Bq", "<I"
+_HEAD, _ID, _SUM = "<Q", "<BBq", "<I"
 _INDEX = "file string, part int, place long, doc_id long, offset long, length long, n_tokens long"
 
 
@@ -52,21 +56,51 @@ class WordEncoder:
     itself; the ids equal those of the text encoded in one go.
     """
 
-    def __init__(self, definition: str, remembered: int = 500_000):
+    def __init__(self, definition: str, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered, self.known = Tokenizer.from_str(definition), remembered, {}
+        self.words: dict[str, bytes] = {}
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 65536 else 4
+        self.plain = self._plain()
+
+    def _plain(self) -> bool:
+        """Whether the tokenizer lower-cases A-Z, and hands a run of letters and a full stop or comma after it to its model apart and unchanged."""
+        letters, t = "abcdefghijklmnopqrstuvwxyz", self.tokenizer
+        if t.normalizer is None or t.pre_tokenizer is None or any(re.search("^[a-z]", x.content.lower()) for x in t.get_added_tokens_decoder().values()):
+            return False
+        tried = [t.normalizer.normalize_str(f"{letters.upper()}{letters}{end}") for end in ".,"]
+        return [[x for x, _ in t.pre_tokenizer.pre_tokenize_str(x)] for x in tried] == [[2 * letters, end] for end in ".,"]
+
+    def ids(self, numbers: list[int]) -> bytes:
+        return array("H" if self.width == 2 else "I", numbers).tobytes()
+
+    def learn(self, pieces: list[str]) -> None:
+        """Add ``pieces`` to what is known; plain words go straight to the model, which takes a third of the time."""
+        rest = []
+        for piece in pieces:
+            if self.plain and (m := re.fullmatch("([A-Za-z]+)([.,]?)", piece)):
+                word = m[1].lower()
+                if word not in self.words:
+                    self.words[word] = self.ids([x.id for x in self.tokenizer.model.tokenize(word)])
+                if m[2] and m[2] not in self.words:
+                    self.words[m[2]] = self.ids([x.id for x in self.tokenizer.model.tokenize(m[2])])
+                self.known[piece] = self.words[word] + self.words[m[2]] if m[2] else self.words[word]
+            else:
+                rest.append(piece)
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[piece] = self.ids(found.ids)
 
     def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+        """The ids as little-endian unsigned integers of ``width`` bytes."""
         pieces = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         if new := list(set(pieces).difference(self.known)):
             if len(self.known) > self.remembered:
                 self.known.clear()
+                self.words.clear()
                 new = list(set(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = array("I", found.ids).tobytes()
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, pieces))
 
 
@@ -80,7 +114,7 @@ def _write(folder: str, definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition)
         store, root = fs.FileSystem.from_uri(folder)
-        part, end = TaskContext.get().partitionId(), struct.pack(_SUM, end_id)
+        part, end = TaskContext.get().partitionId(), end_id.to_bytes(encode.width, "little")
         name = f"part-{part:05d}"
         draft, out, offset, place = f"{root}/drafts/{name}-{uuid.uuid4().hex}", None, 0, 0
         for batch in batches:
@@ -91,11 +125,11 @@ def _write(folder: str, definition: str, end_id: int):
                     store.create_dir(f"{root}/records")
                     out = store.open_output_stream(draft, buffer_size=1 << 20)
                 ids = encode(text.as_py() or "") + end
-                payload = struct.pack(_ID, doc_id is not None, doc_id or 0) + ids
+                payload = struct.pack(_ID, encode.width, doc_id is not None, doc_id or 0) + ids
                 head = struct.pack(_HEAD, len(payload))
                 record = b"".join((head, struct.pack(_SUM, masked(head)), payload, struct.pack(_SUM, masked(payload))))
                 out.write(record)
-                rows.append((name, part, place, doc_id, offset, len(record), len(ids) // 4))
+                rows.append((name, part, place, doc_id, offset, len(record), len(ids) // encode.width))
                 offset, place = offset + len(record), place + 1
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), *[pa.int64()] * 5))]
@@ -117,17 +151,17 @@ def write_records(docs: DataFrame, folder: str, definition: str, end_id: int) ->
     return docs.sparkSession.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def records(stream) -> Iterator[tuple[int | None, bytes]]:
-    """``(document id, token ids as bytes)`` of each record in an open file; raises ValueError on a bad checksum."""
+def records(stream) -> Iterator[tuple[int | None, np.ndarray]]:
+    """``(document id, token ids)`` of each record in an open file; raises ValueError on a bad checksum."""
     while head := stream.read(12):
-        (length,) = struct.unpack(_HEAD, head[:8])
-        if masked(head[:8]) != struct.unpack(_SUM, head[8:])[0]:
+        if len(head) != 12 or masked(head[:8]) != struct.unpack(_SUM, head[8:])[0]:
             raise ValueError("a record's length is damaged")
+        (length,) = struct.unpack(_HEAD, head[:8])
         body = stream.read(length + 4)
         if len(body) != length + 4 or masked(body[:-4]) != struct.unpack(_SUM, body[-4:])[0]:
             raise ValueError("a record is damaged")
-        there, doc_id = struct.unpack(_ID, body[: struct.calcsize(_ID)])
-        yield doc_id if there else None, body[struct.calcsize(_ID) : -4]
+        width, there, doc_id = struct.unpack_from(_ID, body)
+        yield doc_id if there else None, np.frombuffer(body[struct.calcsize(_ID) : -4], f"<u{width}")
 
 
 def _read(folder: str):
@@ -138,8 +172,8 @@ def _read(folder: str):
                 rows, before = [], 0
                 with store.open_input_stream(f"{root}/records/{name}", buffer_size=1 << 20) as stream:
                     for doc_id, ids in records(stream):
-                        rows.append((part, doc_id, before, len(ids) // 4, crc32(ids)))
-                        before += len(ids) // 4
+                        rows.append((part, doc_id, before, len(ids), crc32(ids.astype("<u4"))))
+                        before += len(ids)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.int64()] * 4))], names=["part", "doc_id", "before", "n_tokens", "ids_crc32"])
 
     return run

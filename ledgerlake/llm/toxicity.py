@@ -22,11 +22,12 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.scratch import scratch_dir, stored
 from ledgerlake.sources.tables import table_path
 
 SLOT_BITS = 18
 LENGTHS = (4, 5, 6)
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[[9, 10, 11, 12, 13]] = 32
@@ -112,7 +113,8 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     seen = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(seen) < 2:
         return np.zeros(1 << SLOT_BITS), float(np.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)))
-    rows = labelled.select(_vectors(ratios, chosen)(_slot_lists(chosen)("text")).alias("features"), F.col("label").cast("double").alias("label"))
+    slots = stored(labelled.select(_slot_lists(chosen)("text").alias("slots"), F.col("label").cast("double").alias("label")), scratch_dir(labelled.sparkSession, "toxicity"))
+    rows = slots.select(_vectors(ratios, chosen)("slots").alias("features"), "label")
     model = LogisticRegression(maxIter=60, regParam=1e-4, standardization=False).fit(rows)
     weights = np.zeros(1 << SLOT_BITS)
     weights[chosen] = model.coefficients.toArray() * ratios[chosen]
@@ -137,10 +139,15 @@ def toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3) -> Da
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def examples(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
+    """``(text, label)`` of up to ``most`` of the ``labels(doc_id, label)``, drawn by a hash of the id."""
+    drawn = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")  # bounded, so the texts needn't move
+
+
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Score every document; a quarter of the ids is held out of the training labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = spark.read.parquet(table_path(base, "documents"))
     labels = spark.read.parquet(table_path(base, "labels")).where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), labelled).select("doc_id", "held_out", "score", "predicted")
+    return toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), examples(docs, labels)).select("doc_id", "held_out", "score", "predicted")
