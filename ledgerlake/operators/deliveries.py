@@ -8,7 +8,7 @@ keeps every delivered row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import statement_date
@@ -19,15 +19,11 @@ LINE_KEY = ("file_name", "line_no")
 def latest_delivery(lines: DataFrame, key=LINE_KEY, stamp: str = "received_at") -> DataFrame:
     """Rows carrying the greatest ``stamp`` of their ``key``; copies all stay.
 
-    The newest stamp per key is found with a grouped max (partial
-    aggregation before the shuffle collapses any group of copies, however
-    large, to one row per task), then a left-semi join on key and stamp
-    keeps every matching row.  Adaptive execution splits a skewed key on
-    the probe side, so one hot file cannot pin one task.
+    One window over the key: a single read and a single shuffle.  The key holds
+    the line number, so no key has many rows.
     """
-    key = list(key)
-    newest = lines.groupBy(*key).agg(F.max(stamp).alias(stamp))
-    return lines.join(newest, on=key + [stamp], how="left_semi")
+    newest = F.max(stamp).over(Window.partitionBy(*key))
+    return lines.withColumn("_newest", newest).filter(F.col(stamp) == F.col("_newest")).drop("_newest")
 
 
 def with_statement_date(lines: DataFrame, name: str = "rec_date") -> DataFrame:

@@ -178,9 +178,9 @@ def fifo_realised_pnl(spark: SparkSession, base: str, block_lines: int = FIFO_BL
     legs = legs.withColumn("matched", matched).withColumn("open", F.col("qty") - F.col("matched"))
     out = legs.groupBy("k").agg(
         F.first(F.least("tb", "ts")).alias("matched_qty"),
-        F.sum(-F.col("side") * F.col("price") * F.col("matched")).cast("decimal(28,8)").alias("realised_points"),
+        F.sum(F.col("price").cast("decimal(18,8)") * (-F.col("side") * F.col("matched")).cast("decimal(18,0)")).cast("decimal(28,8)").alias("realised_points"),
         F.first(F.col("tb") - F.col("ts")).alias("open_qty"),
-        F.sum(F.col("price") * F.col("open")).cast("decimal(28,8)").alias("open_cost"),
+        F.sum(F.col("price").cast("decimal(18,8)") * F.col("open").cast("decimal(18,0)")).cast("decimal(28,8)").alias("open_cost"),
     )
     return out.select(
         F.col("k.account_no").alias("account_no"), F.col("k.contract").alias("contract"),

@@ -36,6 +36,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def table_stream(spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None):
+    """A stream over the files of a stored table, whether it is one file or a folder of them."""
+    path = f"{base.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
+
+
 def run_stream(writer, available_now: bool = True, processing_time: str | None = None):
     """Start a streaming write; with ``available_now`` process what has landed, then stop."""
     if available_now:

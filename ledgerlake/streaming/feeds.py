@@ -25,7 +25,7 @@ from ledgerlake.functions.dates import statement_date
 from ledgerlake.operators.deliveries import latest_delivery
 from ledgerlake.sinks.tables import clustered, overwrite_partitions
 from ledgerlake.sources.tables import POSITION_LINES, TRADE_LINES
-from ledgerlake.streaming.common import new_work_dir, run_stream
+from ledgerlake.streaming.common import new_work_dir, run_stream, table_stream
 
 TRADE_STREAM_COLUMNS = (
     "feed", "rec_date", "file_name", "line_no", "account_no", "trade_date", "buy_sell", "contract", "exchange",
@@ -94,25 +94,26 @@ def stream_statement_lines(
     return f"{work}/final"
 
 
-def _stream_table(spark: SparkSession, base: str, table: str, append_feeds, columns, name: str) -> DataFrame:
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet").schema
-    work = new_work_dir(spark, name)
-    final = stream_statement_lines(spark, base, f"{table}.parquet", work, append_feeds, columns, schema)
-    return spark.read.parquet(final).select(*columns)
+def _stream_table(spark: SparkSession, base: str, table: str, append_feeds, columns, work: str) -> DataFrame:
+    writer = table_stream(spark, base, table).writeStream.foreachBatch(statement_batch_writer(work, append_feeds, columns))
+    run_stream(writer.option("checkpointLocation", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/final").select(*columns)
 
 
-def feed_stream_load(spark: SparkSession, base: str) -> DataFrame:
+def feed_stream_load(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Trade statement lines streamed as they land into the final trade table.
 
     uk_trades appends every delivered row; the other feeds keep the latest
     delivery of each line.  The result equals the batch loads of the five
     trade feeds together.
     """
-    return _stream_table(spark, base, TRADE_LINES, ("uk_trades",), TRADE_STREAM_COLUMNS, "feed_stream_load")
+    return _stream_table(spark, base, TRADE_LINES, ("uk_trades",), TRADE_STREAM_COLUMNS,
+                         work or new_work_dir(spark, "feed_stream_load"))
 
 
-def stream_positions_load(spark: SparkSession, base: str) -> DataFrame:
+def stream_positions_load(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Open-position statement lines streamed as they land (uk_positions appends)."""
     return _stream_table(
-        spark, base, POSITION_LINES, ("uk_positions",), POSITION_STREAM_COLUMNS, "stream_positions_load"
+        spark, base, POSITION_LINES, ("uk_positions",), POSITION_STREAM_COLUMNS,
+        work or new_work_dir(spark, "stream_positions_load"),
     )

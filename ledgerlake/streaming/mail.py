@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.mail import attachment_lines, mail_attachments
-from ledgerlake.sources.tables import MAIL_MESSAGES, read_table
-from ledgerlake.streaming.common import new_work_dir, run_stream
+from ledgerlake.sources.tables import MAIL_MESSAGES
+from ledgerlake.streaming.common import new_work_dir, run_stream, table_stream
 
 LINE_COLUMNS = ("message_no", "sender", "received_on", "part_no", "attachment", "line_no", "line")
 
@@ -35,11 +35,10 @@ def mail_batch_writer(work: str):
     return write_batch
 
 
-def stream_mail_attachments(spark: SparkSession, base: str) -> DataFrame:
+def stream_mail_attachments(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Attachment lines of every message, extracted by a stream over the landed mail."""
-    schema = read_table(spark, base, MAIL_MESSAGES).schema
-    work = new_work_dir(spark, "stream_mail_attachments")
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", f"{MAIL_MESSAGES}.parquet").parquet(base)
+    work = work or new_work_dir(spark, "stream_mail_attachments")
+    stream = table_stream(spark, base, MAIL_MESSAGES)
     writer = stream.writeStream.foreachBatch(mail_batch_writer(work)).option(
         "checkpointLocation", f"{work}/checkpoint"
     )

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sinks.tables import overwrite_partitions
-from ledgerlake.sources.tables import QUOTES, read_table
-from ledgerlake.streaming.common import new_work_dir, run_stream
+from ledgerlake.sinks.tables import overwrite_partitions, path_exists
+from ledgerlake.sources.tables import QUOTES
+from ledgerlake.streaming.common import new_work_dir, run_stream, table_stream
 
 PRICE_COLUMNS = ("ticker", "quote_date", "value", "received_at")
 
@@ -34,11 +34,12 @@ def price_batch_writer(work: str):
         spark = batch.sparkSession
         fresh = latest_per_key(batch.filter(F.col("field") == "PX_LAST").select(*PRICE_COLUMNS))
         dates = fresh.select(F.col("quote_date").alias("_d")).distinct()
-        try:
+        if fresh.isEmpty():
+            return
+        merged = fresh
+        if path_exists(spark, table):
             stored = spark.read.parquet(table).join(dates, F.col("quote_date") == F.col("_d"), "left_semi")
             merged = latest_per_key(stored.select(*PRICE_COLUMNS).unionByName(fresh))
-        except Exception:
-            merged = fresh
         stage = f"{work}/stage/batch_id={epoch_id}"
         merged.write.mode("overwrite").partitionBy("quote_date").parquet(stage)
         overwrite_partitions(spark.read.parquet(stage).select(*PRICE_COLUMNS), table, ["quote_date"])
@@ -46,11 +47,13 @@ def price_batch_writer(work: str):
     return write_batch
 
 
-def stream_security_prices(spark: SparkSession, base: str) -> DataFrame:
-    """Latest PX_LAST quote per (ticker, quote_date), maintained by a stream over landed quotes."""
-    schema = read_table(spark, base, QUOTES).schema
-    work = new_work_dir(spark, "stream_security_prices")
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", f"{QUOTES}.parquet").parquet(base)
+def stream_security_prices(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Latest PX_LAST quote per (ticker, quote_date), maintained by a stream over landed quotes.
+
+    A later call with the same ``work`` folder goes on where this one stopped.
+    """
+    work = work or new_work_dir(spark, "stream_security_prices")
+    stream = table_stream(spark, base, QUOTES)
     writer = stream.writeStream.foreachBatch(price_batch_writer(work)).option(
         "checkpointLocation", f"{work}/checkpoint"
     )
