@@ -27,6 +27,8 @@ from ledgerlake.llm.words import PUNCTUATED, ngrams, word_blocks
 from ledgerlake.sources.tables import table_path
 
 SLOTS = 1 << 16
+# Occurrences added to a slot's count and to what was expected, so that rare n-grams say little
+PRIOR = 10
 
 
 def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -60,8 +62,8 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     counts[:, table["slot"].to_numpy(dtype=int)] = table[["raw", "target"]].to_numpy().T
     if not counts[1].any():
         return np.zeros(SLOTS)
-    shares = (counts + 1) / (counts.sum(axis=1, keepdims=True) + SLOTS)
-    return np.log(shares[1] / shares[0])
+    expected = counts[0] * counts[1].sum() / counts[0].sum()
+    return np.log((counts[1] + PRIOR) / (expected + PRIOR))
 
 
 def kth_largest(values: DataFrame, k: int) -> float:
