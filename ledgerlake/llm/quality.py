@@ -8,7 +8,8 @@ document and seed, is added and the ``k`` largest sums are sampled: this draws
 ``k`` documents without replacement in proportion to their weights.
 
 ``k`` is the number of documents whose log-weight reaches what all but a share
-``lost`` of the good texts reach.  Null and word-less texts have log-weight 0 and null ids draw
+``lost`` of the good texts reach, less 5% of the way from there to the middle of the
+bad ones.  Null and word-less texts have log-weight 0 and null ids draw
 their noise from the text.  Without good labels all weights are 0 and every document is kept.
 """
 
@@ -103,9 +104,11 @@ def resampled(docs: DataFrame, labels: DataFrame, length: float = 100.0, lost: f
     ratios = log_ratios(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good")))
     weights = weighed(docs, ratios, length, seed)
     scores = stored(weights.select("doc_id", "log_weight", "draw"), scratch_dir(docs.sparkSession, "quality"))
-    good = scores.join(quality, "doc_id", "left_semi")
-    border = good.agg(F.percentile_approx("log_weight", lost, 100000)).first()[0]
-    border = float("-inf") if border is None else border
+    marked = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    middle = {r["quality"]: r["q"] for r in scores.join(marked, "doc_id").groupBy("quality").agg(F.percentile_approx("log_weight", F.array(F.lit(lost), F.lit(0.5)), 10000).alias("q")).collect()}
+    border = middle[1][0] if 1 in middle else float("-inf")
+    if len(middle) == 2:  # texts that the model hasn't counted score a little lower
+        border -= 0.05 * max(0.0, border - middle[0][1])
     k = scores.where(F.col("log_weight") >= border).count()
     lowest = kth_largest(scores.select("draw"), k) if k else float("inf")
     return weights.withColumn("sampled", F.col("draw") >= lowest)
