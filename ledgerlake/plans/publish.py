@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import py_shift_business_days
 from ledgerlake.functions.text import NULL_TOKENS, null_tokens_to_null
-from ledgerlake.operators.columns import clean_header, client_from_name
+from ledgerlake.operators.columns import client_from_name
 from ledgerlake.operators.joins import scope_anti_join
-from ledgerlake.plans import balances, mapping, market, positions, quality, statements, workbooks
-from ledgerlake.sinks.export import export_delimited, export_workbooks
+from ledgerlake.plans import balances, mail, mapping, market, positions, quality, statements, workbooks
+from ledgerlake.sinks.export import arrow_uri, export_delimited, export_workbooks, workbook_bytes, write_file
 from ledgerlake.sinks.tables import (
     append_rows,
     overwrite_partitions,
@@ -30,6 +30,9 @@ from ledgerlake.sinks.tables import (
 )
 from ledgerlake.sources.tables import SECURITIES, read_table
 
+# Names of the house's own accounts' files, which lie among the clients'
+HOUSE_FILES = ("CLIENT A_C -MAIN", "(PATS) - MAIN")
+
 
 def publish_closeouts(spark: SparkSession, base: str, path: str, day: _dt.date) -> None:
     """Replace one business date of the close-out table ('PS.CSV' files dated ``day``)."""
@@ -37,12 +40,57 @@ def publish_closeouts(spark: SparkSession, base: str, path: str, day: _dt.date)
 
 
 def publish_purchase_sale(spark: SparkSession, base: str, path: str, quarantine_path: str) -> None:
-    """Replace every loaded date of the purchase-and-sale table; record quarantined workbooks."""
-    rows = workbooks.purchase_sale(spark, base)
-    replace_dates(rows, path, "rec_date")
+    """Replace every delivered date of the purchase-and-sale table; record quarantined workbooks.
+
+    A date whose workbooks are all quarantined ends up empty.
+    """
+    dates = workbooks.sheet_dates(spark, base, workbooks.PURCHASE_SALE)
+    replace_dates(workbooks.purchase_sale(spark, base), path, "rec_date", dates)
     replace_all(workbooks.purchase_sale_quarantine(spark, base), quarantine_path)
 
 
+def publish_financial_summary(spark: SparkSession, base: str, path: str) -> None:
+    """Replace every delivered date of the financial-summary table."""
+    dates = workbooks.sheet_dates(spark, base, workbooks.FINANCIAL_SUMMARY)
+    replace_dates(workbooks.financial_summary(spark, base), path, "rec_date", dates)
+
+
+def publish_defined_settlements(spark: SparkSession, base: str, path: str) -> None:
+    """Replace every delivered date of the settlement table; a date without matched trades ends up empty."""
+    dates = workbooks.sheet_dates(spark, base, workbooks.PURCHASE_SALE)
+    replace_dates(workbooks.defined_settlements(spark, base), path, "rec_date", dates)
+
+
+def publish_fx_rates(spark: SparkSession, base: str, path: str) -> None:
+    """Append the exchange rates; a rerun adds them again."""
+    append_rows(market.fx_rates(spark, base), path)
+
+
+def publish_benchmark_rates(spark: SparkSession, base: str, path: str) -> None:
+    """Append the currencies' interest rates; a rerun adds them again."""
+    append_rows(market.benchmark_rates(spark, base), path)
+
+
+def publish_bond_parameters(spark: SparkSession, base: str, path: str) -> None:
+    """Append the bond parameters; a rerun adds them again."""
+    append_rows(market.bond_parameters(spark, base), path)
+
+
+def publish_mailed_balances(spark: SparkSession, base: str, path: str) -> None:
+    """Append the mailed balances to the table partitioned by inserting date."""
+    append_rows(mail.mailed_balances(spark, base), path, ["inserting_date"])
+
+
+def publish_mailed_positions(spark: SparkSession, base: str, path: str) -> None:
+    """Append the mailed open positions to the table partitioned by business date."""
+    append_rows(mail.mailed_positions(spark, base), path, ["rec_date"])
+
+
+def publish_mailed_closeouts(spark: SparkSession, base: str, path: str) -> None:
+    """Append the mailed close-outs to the table partitioned by business date."""
+    append_rows(mail.mailed_closeouts(spark, base), path, ["rec_date"])
+
+
 def publish_statement_validation(spark: SparkSession, base: str, quarantine_path: str) -> None:
     """Write the failing statement cells to the quarantine table; the loads are not touched."""
     replace_all(quality.statement_validation(spark, base), quarantine_path)
@@ -113,14 +161,7 @@ def publish_daily_balance_report(spark: SparkSession, base: str, day: _dt.date,
     report = balances.daily_balance_report(spark, base, day)
     written = export_workbooks(report, out_dir, "balance_date", "balances_{}.xlsx")
     if written.limit(1).count() == 0:
-        from ledgerlake.sinks.export import workbook_bytes
-        from pyarrow import fs as pafs
-
-        filesystem, root = (pafs.FileSystem.from_uri(out_dir) if "://" in out_dir
-                            else (pafs.LocalFileSystem(), out_dir))
-        filesystem.create_dir(root, recursive=True)
-        with filesystem.open_output_stream(f"{root.rstrip('/')}/balances_{day:%Y%m%d}.xlsx") as f:
-            f.write(workbook_bytes(report.columns, []))
+        write_file(arrow_uri(spark, out_dir), f"balances_{day:%Y%m%d}.xlsx", workbook_bytes(report.columns, []))
     return written
 
 
@@ -144,11 +185,12 @@ def load_client_files(
     day: _dt.date,
     password: str | None = None,
     null_tokens=NULL_TOKENS,
+    excluded=HOUSE_FILES,
 ) -> DataFrame:
     """The clients' own files of ``day`` from the landed TradeFile archives.
 
     Members are selected by ``mask`` and either date token (ddMMyyyy or
-    ddMMyy); each file binds by its own header, cleaned of white space,
+    ddMMyy), without those whose name holds an ``excluded`` phrase; each file binds by its own header, cleaned of white space,
     '.', '&', '/' and '-'; missing-value tokens become null; the client
     comes from the member name and rec_date is ``day``.
     """
@@ -160,11 +202,13 @@ def load_client_files(
     members = members.filter(
         F.col("member").contains(mask) & (F.col("member").contains(tokens[0]) | F.col("member").contains(tokens[1]))
     )
-    rows = csv_lines_to_rows(member_lines(members), ["archive", "file_name"])
-    cleaned = {c: clean_header(c, "dash") for c in rows.columns if c not in ("archive", "file_name", "line_no")}
+    for phrase in excluded:
+        members = members.filter(~F.col("member").contains(phrase))
+    rows = csv_lines_to_rows(member_lines(members), ["archive", "file_name"], header_rule="dash")
+    cells = [c for c in rows.columns if c not in ("archive", "file_name", "line_no")]
     return rows.select(
         F.lit(day).alias("rec_date"), "file_name", "line_no",
-        *[null_tokens_to_null(F.col(f"`{c}`"), null_tokens).alias(n) for c, n in cleaned.items()],
+        *[null_tokens_to_null(F.col(f"`{c}`"), null_tokens).alias(c) for c in cells],
         client_from_name(F.col("file_name")).alias("client"),
     )
 
@@ -176,16 +220,15 @@ def load_statement_files(spark: SparkSession, paths, feed: str, day: _dt.date) -
     and '/'); us_balances rows may end in a surplus delimiter; the
     clearer's money statement is Windows-1252; every cell stays text.
     """
-    from ledgerlake.operators.columns import clean_headers
     from ledgerlake.sources.csv import csv_encoded, csv_text, csv_trailing_delimiter
 
     if feed == "clearer_balances":
         df = csv_encoded(spark, paths, null_tokens=())
         df = df.na.fill("")
     elif feed == "us_balances":
-        df = clean_headers(csv_trailing_delimiter(spark, paths))
+        df = csv_trailing_delimiter(spark, paths, header_rule="basic")
     elif feed in ("us_trades", "open_positions"):
-        df = clean_headers(csv_text(spark, paths))
+        df = csv_text(spark, paths, header_rule="basic")
     else:
         df = csv_text(spark, paths)
     date_column = statements.FEEDS[feed].date_column if feed in statements.FEEDS else "rec_date"

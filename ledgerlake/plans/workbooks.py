@@ -30,6 +30,12 @@ def _sheet(spark, base, name):
     return rows.withColumn("rec_date", date_before_suffix("file_name", ".xlsx"))
 
 
+def sheet_dates(spark: SparkSession, base: str, name: str) -> list:
+    """The business dates for which a workbook with sheet ``name`` was delivered."""
+    dates = _sheet(spark, base, name).select("rec_date").where("rec_date IS NOT NULL").distinct()
+    return [r[0] for r in dates.collect()]
+
+
 def purchase_sale_data_rows(spark: SparkSession, base: str) -> DataFrame:
     """Data rows of the purchase-and-sale sheets: the first cell is all ASCII digits."""
     rows = _sheet(spark, base, PURCHASE_SALE)

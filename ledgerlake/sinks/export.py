@@ -2,24 +2,23 @@
 
 ``export_delimited`` writes a header CSV per date with Spark's CSV writer
 (one file per date folder in a staging area) and gives each file its
-report name with a file-system rename.  ``export_workbooks`` builds one
-single-sheet .xlsx per group in a Python step per group (``applyInPandas``)
-and writes it through PyArrow's file system layer, which reaches local,
-HDFS and object-store paths alike.  A group over the sheet row limit is
-refused before any file is written.
+report name with a file-system rename that replaces an older report.
+``export_workbooks`` builds one .xlsx per group in a Python step per group
+(``applyInPandas``); a group with more rows than a sheet can hold goes on
+over numbered sheets.  Both have written every file when they return, on
+the file system that Spark's own writers use for the same path.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import io
+import re
 import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SHEET_ROW_LIMIT = 1_048_576
 
@@ -28,34 +27,41 @@ def export_delimited(df: DataFrame, out_dir: str, date_column: str, prefix: str
                      suffix: str = ".txt") -> list[str]:
     """Write one header CSV per date, named ``<prefix><yyyyMMdd><suffix>``; returns the names.
 
-    No index column; empty cells stay empty; whitespace is kept as is.
+    Each file holds all columns and all rows of its date; rows without a
+    date go to no file.  Empty cells stay empty; whitespace is kept as is.
     """
     spark = df.sparkSession
     stage = f"{out_dir.rstrip('/')}/_stage-{uuid.uuid4().hex}"
     (
-        df.repartition(date_column).write.partitionBy(date_column)
-        .option("header", True).option("escape", '"').option("emptyValue", "")
+        df.filter(F.col(date_column).isNotNull()).withColumn("_report", F.date_format(date_column, "yyyyMMdd"))
+        .repartition("_report").write.partitionBy("_report")
+        .option("header", True).option("escape", '"').option("emptyValue", "").option("maxRecordsPerFile", 0)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(stage)
     )
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    stage_path = jvm.org.apache.hadoop.fs.Path(stage)
-    fs = stage_path.getFileSystem(conf)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    stage_path = hadoop.Path(stage)
+    fs = stage_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
     names = []
-    for status in fs.listStatus(stage_path):
-        part_dir = status.getPath()
-        if not part_dir.getName().startswith(f"{date_column}="):
-            continue
-        day = _dt.date.fromisoformat(part_dir.getName().split("=", 1)[1])
-        parts = [s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")]
-        name = f"{prefix}{day:%Y%m%d}{suffix}"
-        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}"))
-        names.append(name)
+    for part in fs.globStatus(hadoop.Path(f"{stage}/_report=*/part-*")):
+        day = part.getPath().getParent().getName().split("=", 1)[1]
+        names.append(f"{prefix}{day}{suffix}")
+        target = fs.makeQualified(hadoop.Path(f"{out_dir.rstrip('/')}/{names[-1]}"))
+        files.rename(part.getPath(), target, replacing)
     fs.delete(stage_path, True)
     return sorted(names)
 
 
+def arrow_uri(spark, path: str) -> str:
+    """``path`` as a URI for PyArrow, on the file system that Spark resolves it to."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    full = p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", full))
+
+
 def _column_letter(i: int) -> str:
     s = ""
     i += 1
@@ -65,8 +71,11 @@ def _column_letter(i: int) -> str:
     return s
 
 
-def workbook_bytes(columns, rows, sheet: str = "Sheet1") -> bytes:
-    """A single-sheet .xlsx with a header row; numbers as numbers, everything else as text."""
+def workbook_bytes(columns, rows, sheet: str = "Sheet1", row_limit: int = SHEET_ROW_LIMIT) -> bytes:
+    """An .xlsx with a header row on each sheet; numbers as numbers, everything else as text.
+
+    Rows beyond ``row_limit`` (header included) go on in sheets named ``<sheet> (2)``, ``<sheet> (3)``, ...
+    """
     def cell(ref, v):
         if v is None:
             return ""
@@ -76,15 +85,20 @@ def workbook_bytes(columns, rows, sheet: str = "Sheet1") -> bytes:
             return f'<c r="{ref}"><v>{v!r}</v></c>'
         return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
 
-    lines = []
-    for r, values in enumerate([list(columns), *rows], start=1):
-        cells = "".join(cell(f"{_column_letter(i)}{r}", v) for i, v in enumerate(values))
-        lines.append(f'<row r="{r}">{cells}</row>')
-    sheet_xml = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-        + "".join(lines) + "</sheetData></worksheet>"
-    )
+    def sheet_xml(some):
+        lines = []
+        for r, values in enumerate([list(columns), *some], start=1):
+            cells = "".join(cell(f"{_column_letter(i)}{r}", v) for i, v in enumerate(values))
+            lines.append(f'<row r="{r}">{cells}</row>')
+        return (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+            + "".join(lines) + "</sheetData></worksheet>"
+        )
+
+    room = row_limit - 1
+    numbers = range(1, max(1, -(-len(rows) // room)) + 1)
+    names = {n: sheet if n == 1 else f"{sheet} ({n})" for n in numbers}
     parts = {
         "[Content_Types].xml": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -93,9 +107,11 @@ def workbook_bytes(columns, rows, sheet: str = "Sheet1") -> bytes:
             '<Default Extension="xml" ContentType="application/xml"/>'
             '<Override PartName="/xl/workbook.xml" '
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-            '<Override PartName="/xl/worksheets/sheet1.xml" '
-            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            "</Types>"
+            + "".join(
+                f'<Override PartName="/xl/worksheets/sheet{n}.xml" '
+                'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+                for n in numbers)
+            + "</Types>"
         ),
         "_rels/.rels": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -108,16 +124,21 @@ def workbook_bytes(columns, rows, sheet: str = "Sheet1") -> bytes:
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
             'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-            f'<sheets><sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+            "<sheets>"
+            + "".join(f'<sheet name="{escape(name)}" sheetId="{n}" r:id="rId{n}"/>' for n, name in names.items())
+            + "</sheets></workbook>"
         ),
         "xl/_rels/workbook.xml.rels": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" '
-            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-            'Target="worksheets/sheet1.xml"/></Relationships>'
+            + "".join(
+                f'<Relationship Id="rId{n}" '
+                'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
+                f'Target="worksheets/sheet{n}.xml"/>'
+                for n in numbers)
+            + "</Relationships>"
         ),
-        "xl/worksheets/sheet1.xml": sheet_xml,
+        **{f"xl/worksheets/sheet{n}.xml": sheet_xml(rows[(n - 1) * room : n * room]) for n in numbers},
     }
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
@@ -144,32 +165,30 @@ def _plain(v):
 
 
 def export_workbooks(df: DataFrame, out_dir: str, group_by: str, name_format: str = "{}.xlsx",
-                     sheet: str = "Sheet1") -> DataFrame:
-    """Write one single-sheet workbook per ``group_by`` value; returns (file_name, rows) per file.
-
-    Groups larger than a sheet can hold are refused before anything is written.
-    """
-    too_big = df.groupBy(group_by).count().filter(F.col("count") > SHEET_ROW_LIMIT - 1).limit(1).collect()
-    if too_big:
-        raise ValueError(f"group {too_big[0][0]!r} has more rows than a sheet can hold")
-    columns = df.columns
-    out_root = out_dir.rstrip("/")
+                     sheet: str = "Sheet1", row_limit: int = SHEET_ROW_LIMIT) -> DataFrame:
+    """Write one workbook per ``group_by`` value; returns (file_name, rows) per written file."""
+    columns, out_root = df.columns, arrow_uri(df.sparkSession, out_dir)
 
     def write_group(pdf):
         import pandas as pd
-        from pyarrow import fs as pafs
 
         key = pdf[group_by].iloc[0]
         label = key.strftime("%Y%m%d") if hasattr(key, "strftime") else str(key)
         name = name_format.format(label)
         rows = [[_plain(v) for v in r] for r in pdf[columns].itertuples(index=False, name=None)]
-        data = workbook_bytes(columns, rows, sheet)
-        filesystem, root = pafs.FileSystem.from_uri(out_root) if "://" in out_root else (pafs.LocalFileSystem(),
-                                                                                          out_root)
-        filesystem.create_dir(root, recursive=True)
-        with filesystem.open_output_stream(f"{root}/{name}") as f:
-            f.write(data)
+        write_file(out_root, name, workbook_bytes(columns, rows, sheet, row_limit))
         return pd.DataFrame({"file_name": [name], "rows": [len(rows)]})
 
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("rows", T.LongType())])
-    return df.groupBy(group_by).applyInPandas(write_group, schema)
+    schema = "file_name string, rows long"
+    written = df.groupBy(group_by).applyInPandas(write_group, schema).collect()  # one row per file
+    return df.sparkSession.createDataFrame(written, schema)
+
+
+def write_file(folder_uri: str, name: str, data: bytes) -> None:
+    """Write ``data`` as the file ``name`` in a folder given as a PyArrow URI."""
+    from pyarrow import fs as pafs
+
+    filesystem, root = pafs.FileSystem.from_uri(folder_uri)
+    filesystem.create_dir(root, recursive=True)
+    with filesystem.open_output_stream(f"{root}/{name}") as f:
+        f.write(data)

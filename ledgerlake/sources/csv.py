@@ -7,9 +7,10 @@ Quoted line breaks need ``multi_line=True``, which stops a file from being
 split across tasks, so it is an option and not the default.
 
 Several files read in one scan bind their columns by position, so a file
-with reordered headers would silently swap values; ``csv_many`` therefore
-groups the files by header line and reads one scan per layout, binding each
-by name.
+with reordered headers would silently swap values; the readers therefore
+group the files by header line and read one scan per layout, binding each
+by name.  Headers are cleaned per layout too (``header_rule``), so two
+spellings of one header become one column.
 """
 
 from __future__ import annotations
@@ -58,13 +59,37 @@ def _text_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def csv_text(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
-    """Header CSV, every cell text; an empty cell stays '' and 'NA' stays text."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    header = header_line(spark, paths[0])
-    columns = next(iter(_parse_header(header)))
-    df = _reader(spark, multi_line=multi_line).schema(_text_schema(columns)).option("enforceSchema", True).csv(paths)
-    return df.na.fill("")
+def _names(header: str, rule: str | None) -> list[str]:
+    """The column names of a header line, cleaned by ``rule``; fails if two are equal."""
+    from ledgerlake.operators.columns import clean_header
+
+    names = [clean_header(c, rule) if rule else c for c in next(iter(_parse_header(header)))]
+    if len(set(names)) != len(names):
+        raise ValueError(f"duplicate column names in layout {names}")
+    return names
+
+
+def _by_layout(spark: SparkSession, paths, finish, header_rule: str | None = None, multi_line: bool = False,
+               encoding: str | None = None) -> DataFrame:
+    """One scan per header layout, each passed through ``finish(df, names)``, as a union by column name."""
+    layouts: dict[str, list[str]] = defaultdict(list)
+    for p in [paths] if isinstance(paths, str) else list(paths):
+        layouts[header_line(spark, p, encoding or "UTF-8")].append(p)
+    out = None
+    for header, group in layouts.items():
+        names = _names(header, header_rule)
+        df = _reader(spark, multi_line=multi_line, encoding=encoding).schema(_text_schema(names))
+        df = finish(df.option("enforceSchema", True).csv(group), names)
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def csv_text(spark: SparkSession, paths, multi_line: bool = False, header_rule: str | None = None) -> DataFrame:
+    """Header CSV, every cell text; an empty cell stays '' and 'NA' stays text.
+
+    A column that a file lacks is null in its rows.
+    """
+    return _by_layout(spark, paths, lambda df, names: df.na.fill(""), header_rule, multi_line)
 
 
 def csv_nullable(spark: SparkSession, paths, null_tokens=NULL_TOKENS, multi_line: bool = False) -> DataFrame:
@@ -104,23 +129,24 @@ def csv_encoded(spark: SparkSession, paths, null_tokens=NULL_TOKENS) -> DataFram
     as ISO-8859-1 (one character per byte) and the 0x80-0x9F range is then
     translated to its Windows-1252 characters.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    header = header_line(spark, paths[0], "ISO-8859-1")
-    columns = [c.translate(str.maketrans(_CP1252_FROM, _CP1252_TO)) for c in next(iter(_parse_header(header)))]
-    df = _reader(spark, encoding="ISO-8859-1").schema(_text_schema(columns)).option("enforceSchema", True).csv(paths)
-    return df.select(*[
-        null_tokens_to_null(F.translate(F.col(f"`{c}`"), _CP1252_FROM, _CP1252_TO), null_tokens).alias(c)
-        for c in columns
-    ])
+    table = str.maketrans(_CP1252_FROM, _CP1252_TO)
+
+    def decoded(df: DataFrame, names) -> DataFrame:
+        return df.select(*[
+            null_tokens_to_null(F.translate(F.col(f"`{c}`"), _CP1252_FROM, _CP1252_TO), null_tokens)
+            .alias(c.translate(table)) for c in names
+        ])
 
+    return _by_layout(spark, paths, decoded, encoding="ISO-8859-1")
 
-def csv_trailing_delimiter(spark: SparkSession, paths) -> DataFrame:
+
+def csv_trailing_delimiter(spark: SparkSession, paths, header_rule: str | None = None) -> DataFrame:
     """Header CSV whose rows may end in a surplus delimiter; columns do not shift.
 
     In permissive mode a row with one field more than the header keeps the
     header's fields and drops the empty surplus one.
     """
-    return csv_text(spark, paths)
+    return csv_text(spark, paths, header_rule=header_rule)
 
 
 def _parse_header(line: str):
@@ -137,29 +163,19 @@ def csv_many(spark: SparkSession, paths, null_tokens=None, header_rule: str | No
     column name (columns missing in a layout are null).  ``file_name`` is
     added from the scan's metadata, URL-decoded.
     """
-    from ledgerlake.operators.columns import clean_header, decoded_file_name
+    from ledgerlake.operators.columns import decoded_file_name
 
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    layouts: dict[str, list[str]] = defaultdict(list)
-    for p in paths:
-        layouts[header_line(spark, p)].append(p)
-    out = None
-    for header, group in layouts.items():
-        columns = next(iter(_parse_header(header)))
-        names = [clean_header(c, header_rule) for c in columns] if header_rule else columns
-        if len(set(names)) != len(names):
-            raise ValueError(f"duplicate column names in layout {names}")
-        df = _reader(spark).schema(_text_schema(names)).option("enforceSchema", True).csv(group)
+    def named(df: DataFrame, names) -> DataFrame:
         df = df.select(*[F.col(f"`{c}`") for c in names], decoded_file_name().alias("file_name"))
-        if null_tokens is not None:
-            df = df.select(*[null_tokens_to_null(F.col(f"`{c}`"), null_tokens).alias(c) for c in names], "file_name")
-        else:
-            df = df.na.fill("", subset=names)
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out
+        if null_tokens is None:
+            return df.na.fill("", subset=names)
+        return df.select(*[null_tokens_to_null(F.col(f"`{c}`"), null_tokens).alias(c) for c in names], "file_name")
+
+    return _by_layout(spark, paths, named, header_rule)
 
 
-def csv_lines_to_rows(lines: DataFrame, key, line: str = "line", line_no: str = "line_no") -> DataFrame:
+def csv_lines_to_rows(lines: DataFrame, key, line: str = "line", line_no: str = "line_no",
+                      header_rule: str | None = None) -> DataFrame:
     """Parse CSV lines held in a table (from archives or mail), line 0 of each file being its header.
 
     ``key``: the columns identifying a file.  Files are grouped by header
@@ -174,7 +190,7 @@ def csv_lines_to_rows(lines: DataFrame, key, line: str = "line", line_no: str =
     data = lines.filter(F.col(line_no) >= 1).join(headers, key)
     out = None
     for header in layouts:
-        columns = next(iter(_parse_header(header.lstrip("﻿"))))
+        columns = _names(header.lstrip("﻿"), header_rule)
         schema = ", ".join(f"`{c}` STRING" for c in columns)
         parsed = data.filter(F.col("_header") == header).withColumn(
             "_r", F.from_csv(F.col(line), schema, {"quote": '"', "escape": '"'})

@@ -134,5 +134,32 @@ def test_delimited_export_per_date(spark, tmp_path):
     names = export_delimited(df, str(tmp_path / "out"), "rec_date")
     assert names == ["LGTR20240102.txt", "LGTR20240103.txt"]
     first = pd.read_csv(tmp_path / "out" / "LGTR20240102.txt", dtype=str, keep_default_na=False)
-    assert list(first.columns) == ["account", "contract", "long_lots", "short_lots"]
-    assert sorted(first.itertuples(index=False, name=None)) == [("A", "X", "30", "0"), ("B", "", "0", "26")]
+    assert list(first.columns) == ["rec_date", "account", "contract", "long_lots", "short_lots"]
+    assert sorted(first.itertuples(index=False, name=None)) == [("2024-01-02", "A", "X", "30", "0"), ("2024-01-02", "B", "", "0", "26")]
+    # A rerun replaces the date's file and leaves nothing else behind.
+    export_delimited(df.filter("account = 'B'"), str(tmp_path / "out"), "rec_date")
+    again = pd.read_csv(tmp_path / "out" / "LGTR20240102.txt", dtype=str, keep_default_na=False)
+    assert list(again["account"]) == ["B"]
+    assert sorted(p.name for p in (tmp_path / "out").iterdir() if not p.name.startswith(".")) == names
+
+
+def test_long_group_goes_on_over_numbered_sheets(spark, tmp_path):
+    df = spark.createDataFrame([("d", i) for i in range(5)], "day string, v int").coalesce(1)
+    export_workbooks(df, str(tmp_path / "out"), "day", row_limit=3)  # written without an action on the result
+    rows = workbook_rows(spark, str(tmp_path / "out")).collect()
+    cells = {(r.sheet_name, r.row_no): r.cells[1] for r in rows}
+    assert {s for s, _ in cells} == {"Sheet1", "Sheet1 (2)", "Sheet1 (3)"}
+    assert sorted(v for v in cells.values() if v != "v") == ["0", "1", "2", "3", "4"]
+
+
+def test_readers_bind_reordered_and_respelt_headers(spark, tmp_path):
+    a, b = tmp_path / "a.csv", tmp_path / "b.csv"
+    a.write_text("Trade No.,Qty\n1,10\n")
+    b.write_text("Qty,TradeNo\n20,2\n")
+    for read in (csv_text, csv_trailing_delimiter):
+        rows = read(spark, [str(a), str(b)], header_rule="basic")
+        assert sorted(tuple(r) for r in rows.select("TradeNo", "Qty").collect()) == [("1", "10"), ("2", "20")]
+    b.write_text("Qty,Trade No.\n20,2\n")
+    for read in (csv_nullable, csv_encoded):
+        rows = read(spark, [str(a), str(b)])
+        assert sorted(tuple(r) for r in rows.select("`Trade No.`", "Qty").collect()) == [("1", "10"), ("2", "20")]
