@@ -19,7 +19,7 @@ from ledgerlake.functions.dates import py_shift_business_days
 from ledgerlake.functions.text import NULL_TOKENS, null_tokens_to_null
 from ledgerlake.operators.columns import client_from_name
 from ledgerlake.operators.joins import scope_anti_join
-from ledgerlake.plans import balances, mail, mapping, market, positions, quality, statements, workbooks
+from ledgerlake.plans import balances, files, mail, mapping, market, positions, quality, statements, workbooks
 from ledgerlake.sinks.export import arrow_uri, export_delimited, export_workbooks, workbook_bytes, write_file
 from ledgerlake.sinks.tables import (
     append_rows,
@@ -28,10 +28,10 @@ from ledgerlake.sinks.tables import (
     replace_all,
     replace_dates,
 )
-from ledgerlake.sources.tables import SECURITIES, read_table
+from ledgerlake.sources.tables import ARCHIVE_FILES, SECURITIES, STATEMENT_FILES, read_table
 
 # Names of the house's own accounts' files, which lie among the clients'
-HOUSE_FILES = ("CLIENT A_C -MAIN", "(PATS) - MAIN")
+HOUSE_FILES = files.HOUSE_ARCHIVES
 
 
 def publish_closeouts(spark: SparkSession, base: str, path: str, day: _dt.date) -> None:
@@ -61,6 +61,49 @@ def publish_defined_settlements(spark: SparkSession, base: str, path: str) -> No
     replace_dates(workbooks.defined_settlements(spark, base), path, "rec_date", dates)
 
 
+def publish_statement_files(spark: SparkSession, base: str, root: str, feeds=files.STATEMENT_FEEDS) -> None:
+    """Write each feed's delivered statement files to its own table under ``root``, partitioned by date.
+
+    The first broker's feeds are appended; the others replace every delivered date, also one whose files hold no rows.
+    """
+    for feed in feeds:
+        rows = files.statement_files(spark, base, (feed,))
+        if feed in files.APPENDED_FEEDS:
+            append_rows(rows, f"{root}/{feed}", ["rec_date"])
+        else:
+            delivered = read_table(spark, base, STATEMENT_FILES).filter(F.col("feed") == feed)
+            replace_dates(rows, f"{root}/{feed}", "rec_date", workbooks.dates_of(delivered.select(files.statement_file_date().alias("rec_date"))))
+
+
+def publish_client_archives(spark: SparkSession, base: str, root: str, password: str) -> None:
+    """Replace the archives' dates in the clients' trade and position tables under ``root``."""
+    dates = workbooks.dates_of(
+        read_table(spark, base, ARCHIVE_FILES).filter(F.col("file_name").contains("TradeFile")).select(files.archive_date().alias("rec_date")))
+    rows = files.client_archives(spark, base, password)
+    for feed in ("client_trades", "client_positions"):
+        replace_dates(rows.filter(F.col("feed") == feed), f"{root}/{feed}", "rec_date", dates)
+
+
+def publish_fills_files(spark: SparkSession, base: str, path: str) -> None:
+    """Replace the fills history with all delivered fills files."""
+    replace_all(files.fills_files(spark, base), path)
+
+
+def publish_cash_workbooks(spark: SparkSession, base: str, path: str) -> None:
+    """Append the delivered cash-balance workbooks to the table partitioned by inserting date."""
+    append_rows(files.cash_workbooks(spark, base), path, ["inserting_date"])
+
+
+def publish_daily_workbooks(spark: SparkSession, base: str, path: str, summary_path: str, quarantine_path: str) -> None:
+    """Replace the delivered dates of trades and financial summaries from daily-statement workbooks; record misshapen ones."""
+    rows = files.daily_statement_rows(spark, base)
+    trades, summary = (workbooks.sheet(rows, s) for s in (workbooks.PURCHASE_SALE, workbooks.FINANCIAL_SUMMARY))
+    dates = workbooks.dates_of(workbooks.sheet(rows, workbooks.PURCHASE_SALE).unionByName(summary))
+    replace_dates(workbooks.purchase_sale_trades(trades), path, "rec_date", dates)
+    replace_dates(workbooks.summary_items(summary), summary_path, "rec_date", dates)
+    replace_all(workbooks.misshapen_workbooks(trades), quarantine_path)
+
+
 def publish_fx_rates(spark: SparkSession, base: str, path: str) -> None:
     """Append the exchange rates; a rerun adds them again."""
     append_rows(market.fx_rates(spark, base), path)

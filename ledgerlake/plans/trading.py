@@ -268,82 +268,45 @@ SELECT a.month, a.account_number, a.fills FROM a JOIN n USING (month) WHERE a.fi
 """
 
 
-def reconcile_trade_prices(spark: SparkSession, base: str, tolerance: float = 0.0001) -> DataFrame:
-    """The clearer's traded prices against the firm's own executions (the fills).
-
-    Both sides are reduced to quantity and volume-weighted average price per
-    (trade date, account, contract, side): the clearer's trade statement by
-    business date, the firm's end-of-day fills by fill date.  Status is
-    'matched' (same quantity and prices within ``tolerance`` relative),
-    'price_break', 'quantity_break', 'clearer_only' or 'firm_only'.
+def reconcile_trade_prices(spark: SparkSession, base: str, tolerance: str = "0.01") -> DataFrame:
+    """Each of the clearer's traded prices against the nearest price at which the firm itself recorded a fill.
+
+    Only fills of the same date, account, contract and side count; of two equally near ones the lower
+    is taken.  Lines and fill prices are sorted together, so the next price below and above a line is
+    found without pairing lines with fills.  Status is 'matched' (at most ``tolerance`` apart), 'break' or
+    'no_fill'.
     """
-    clearer = trade_lines(spark, base, ("clearer_trades",), ["account_no", "contract", "buy_sell", "qty", "price"],
-                          date_rule="first8")
-    c_side = clearer.select(
-        F.col("rec_date").alias("trade_date"),
-        F.col("account_no").alias("account"),
-        "contract",
-        F.when(side_sign("buy_sell") == 1, "B").when(side_sign("buy_sell") == -1, "S").alias("side"),
-        parse_quantity("qty").alias("qty"),
-        parse_amount("price").cast("double").alias("price"),
-        F.lit(True).alias("is_clearer"),
-    )
-    fills = read_table(spark, base, FILLS)
-    f_side = fills.select(
-        F.to_date("fill_time").alias("trade_date"),
-        F.col("account_number").alias("account"),
-        "contract",
-        F.col("side"),
-        F.col("qty"),
-        F.col("price"),
-        F.lit(False).alias("is_clearer"),
-    )
-    both = c_side.unionByName(f_side).filter(
-        F.col("side").isin("B", "S") & F.col("qty").isNotNull() & F.col("price").isNotNull()
-    )
-    agg = both.groupBy("trade_date", "account", "contract", "side").agg(
-        F.sum(F.when(F.col("is_clearer"), F.col("qty"))).alias("clearer_qty"),
-        F.sum(F.when(F.col("is_clearer"), F.col("qty") * F.col("price"))).alias("cn"),
-        F.sum(F.when(~F.col("is_clearer"), F.col("qty"))).alias("firm_qty"),
-        F.sum(F.when(~F.col("is_clearer"), F.col("qty") * F.col("price"))).alias("fn"),
-    )
-    c_avg = F.try_divide(F.col("cn"), F.col("clearer_qty"))
-    f_avg = F.try_divide(F.col("fn"), F.col("firm_qty"))
-    out = agg.select(
-        "trade_date", "account", "contract", "side", "clearer_qty", c_avg.alias("clearer_avg_price"),
-        "firm_qty", f_avg.alias("firm_avg_price"),
-    ).withColumn("price_difference", F.col("clearer_avg_price") - F.col("firm_avg_price"))
-    rel = F.abs(F.col("price_difference")) / F.greatest(F.abs("firm_avg_price"), F.lit(1e-12))
-    return out.withColumn(
-        "status",
-        F.when(F.col("firm_qty").isNull(), "clearer_only")
-        .when(F.col("clearer_qty").isNull(), "firm_only")
-        .when(F.col("clearer_qty") != F.col("firm_qty"), "quantity_break")
-        .when(rel > tolerance, "price_break")
-        .otherwise("matched"),
-    )
+    keys = ["rec_date", "account", "contract", "side"]
+    sign = side_sign("buy_sell")
+    lines = trade_lines(spark, base, ("clearer_trades",), ["account_no", "contract", "buy_sell", "price"], date_rule="first8").select(
+        "rec_date", "file_name", "line_no", F.col("account_no").alias("account"), "contract",
+        F.when(sign == 1, "B").when(sign == -1, "S").alias("side"), parse_amount("price").alias("price"),
+    ).filter("side IS NOT NULL AND price IS NOT NULL")
+    fills = read_table(spark, base, FILLS).select(
+        F.to_date("fill_time").alias("rec_date"), F.col("account_number").alias("account"), "contract", "side",
+        F.col("price").try_cast("decimal(28,8)").alias("price"),
+    ).dropna().distinct().withColumn("fill", F.col("price"))
+    both = lines.unionByName(fills, allowMissingColumns=True)
+    below = F.last("fill", ignorenulls=True).over(Window.partitionBy(*keys).orderBy("price"))
+    above = F.last("fill", ignorenulls=True).over(Window.partitionBy(*keys).orderBy(F.desc("price")))
+    near = both.withColumn("below", below).withColumn("above", above).filter("file_name IS NOT NULL")
+    own = F.when(F.col("price") - F.col("below") <= F.col("above") - F.col("price"), F.col("below")).otherwise(F.coalesce("above", "below"))
+    out = near.withColumn("own_price", own).withColumn("difference", (F.col("price") - F.col("own_price")).cast("decimal(28,8)"))
+    status = F.when(F.col("own_price").isNull(), "no_fill").when(F.abs("difference") <= F.lit(tolerance).cast("decimal(28,8)"), "matched").otherwise("break")
+    return out.select("rec_date", "file_name", "line_no", "account", "contract", "side", "price", "own_price", "difference", status.alias("status"))
 
 
 RECONCILE_TRADE_PRICES_SQL = f"""
 WITH c AS (
-  SELECT {q.first8_sql()} AS trade_date, account_no AS account, contract,
-         CASE {q.side_sql('buy_sell')} WHEN 1 THEN 'B' WHEN -1 THEN 'S' END AS side,
-         {q.quantity_sql('qty')} AS qty, CAST({q.amount_sql('price')} AS DOUBLE) AS price, true AS is_clearer
+  SELECT row_number() OVER () AS id, {q.first8_sql()} AS rec_date, file_name, line_no, account_no AS account, contract,
+         CASE {q.side_sql('buy_sell')} WHEN 1 THEN 'B' WHEN -1 THEN 'S' END AS side, {q.amount_sql('price')} AS price
   FROM {q.latest_sql('trade_lines', ('clearer_trades',))}),
-f AS (SELECT CAST(fill_time AS DATE) AS trade_date, account_number AS account, contract, side, qty, price,
-             false AS is_clearer FROM fills),
-a AS (SELECT trade_date, account, contract, side,
-             sum(qty) FILTER (WHERE is_clearer) AS clearer_qty, sum(qty * price) FILTER (WHERE is_clearer) AS cn,
-             sum(qty) FILTER (WHERE NOT is_clearer) AS firm_qty, sum(qty * price) FILTER (WHERE NOT is_clearer) AS fn
-      FROM (SELECT * FROM c UNION ALL SELECT * FROM f)
-      WHERE side IN ('B', 'S') AND qty IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2, 3, 4),
-o AS (SELECT trade_date, account, contract, side,
-             clearer_qty, CASE WHEN clearer_qty <> 0 THEN cn / clearer_qty END AS clearer_avg_price,
-             firm_qty, CASE WHEN firm_qty <> 0 THEN fn / firm_qty END AS firm_avg_price FROM a)
-SELECT *, clearer_avg_price - firm_avg_price AS price_difference,
-       CASE WHEN firm_qty IS NULL THEN 'clearer_only' WHEN clearer_qty IS NULL THEN 'firm_only'
-            WHEN clearer_qty <> firm_qty THEN 'quantity_break'
-            WHEN abs(clearer_avg_price - firm_avg_price) / greatest(abs(firm_avg_price), 1e-12) > 0.0001
-            THEN 'price_break' ELSE 'matched' END AS status
-FROM o
+f AS (SELECT CAST(fill_time AS DATE) AS rec_date, account_number AS account, contract, side,
+             TRY_CAST(price AS DECIMAL(28,8)) AS own_price FROM fills WHERE price IS NOT NULL),
+n AS (SELECT c.*, own_price, row_number() OVER (PARTITION BY id ORDER BY abs(price - own_price), own_price) AS place
+      FROM c LEFT JOIN f USING (rec_date, account, contract, side) WHERE side IS NOT NULL AND price IS NOT NULL)
+SELECT rec_date, file_name, line_no, account, contract, side, price, own_price,
+       CAST(price - own_price AS DECIMAL(28,8)) AS difference,
+       CASE WHEN own_price IS NULL THEN 'no_fill' WHEN abs(price - own_price) <= 0.01 THEN 'matched' ELSE 'break' END AS status
+FROM n WHERE place = 1
 """

@@ -11,7 +11,7 @@ name inside the security description and their contract terms decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.contracts import decode_contract
@@ -25,52 +25,58 @@ FINANCIAL_SUMMARY = "Financial Summary"
 PURCHASE_SALE_COLUMNS = 7
 
 
+def sheet(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of sheet ``name``, dated by their workbook's name."""
+    return rows.filter(F.col("sheet_name") == name).withColumn("rec_date", date_before_suffix("file_name", ".xlsx"))
+
+
 def _sheet(spark, base, name):
-    rows = read_table(spark, base, SHEET_ROWS).filter(F.col("sheet_name") == name)
-    return rows.withColumn("rec_date", date_before_suffix("file_name", ".xlsx"))
+    return sheet(read_table(spark, base, SHEET_ROWS), name)
 
 
 def sheet_dates(spark: SparkSession, base: str, name: str) -> list:
     """The business dates for which a workbook with sheet ``name`` was delivered."""
-    dates = _sheet(spark, base, name).select("rec_date").where("rec_date IS NOT NULL").distinct()
-    return [r[0] for r in dates.collect()]
+    return dates_of(_sheet(spark, base, name))
 
 
-def purchase_sale_data_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Data rows of the purchase-and-sale sheets: the first cell is all ASCII digits."""
-    rows = _sheet(spark, base, PURCHASE_SALE)
-    return rows.filter(F.coalesce(F.get("cells", 0).rlike(r"^[0-9]+\z"), F.lit(False)))
+def dates_of(rows: DataFrame) -> list:
+    """The distinct business dates of ``rows``."""
+    return [r[0] for r in rows.select("rec_date").where("rec_date IS NOT NULL").distinct().collect()]
 
 
-def kept_columns(data: DataFrame) -> DataFrame:
-    """Per workbook, the number of cell positions with no blank in any data row.
+def purchase_sale_data_rows(rows: DataFrame) -> DataFrame:
+    """Data rows of purchase-and-sale sheets (the first cell is all ASCII digits), with their workbook's ``kept_columns``.
 
-    The cells are exploded with their positions and counted per (workbook,
-    position) - a grouped aggregation, pre-aggregated per task - and
-    compared with the workbook's number of data rows.
+    A cell position is kept if no data row of the workbook is blank there.  One
+    window over the workbook counts them, so the sheets are read and shuffled once.
     """
-    per_file = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
-    cells = data.select("file_name", F.posexplode("cells").alias("_pos", "_cell"))
-    per_pos = cells.groupBy("file_name", "_pos").agg(F.count("_cell").alias("_filled"))
-    full = per_pos.join(per_file, "file_name").filter(F.col("_filled") == F.col("_rows"))
-    counted = full.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept_columns"))
-    return per_file.join(counted, "file_name", "left").select(
-        "file_name", F.coalesce("kept_columns", F.lit(0)).alias("kept_columns")
-    )
+    data = rows.filter(F.coalesce(F.get("cells", 0).rlike(r"^[0-9]+\z"), F.lit(False)))
+    workbook = Window.partitionBy("file_name")  # a sheet has a million rows at most
+    blank = F.expr("filter(sequence(0, size(cells) - 1), i -> cells[i] IS NULL)")
+    data = data.withColumn("_width", F.min(F.size("cells")).over(workbook)).withColumn("_blank", F.collect_set(blank).over(workbook))
+    kept = F.expr("_width - size(filter(array_distinct(flatten(_blank)), i -> i < _width))")
+    return data.withColumn("kept_columns", kept.cast("bigint")).drop("_width", "_blank")
+
+
+def misshapen_workbooks(rows: DataFrame) -> DataFrame:
+    """Workbooks among purchase-and-sale ``rows`` that keep other than 7 columns."""
+    counted = purchase_sale_data_rows(rows).groupBy("file_name").agg(F.max("kept_columns").alias("kept_columns"))
+    return counted.filter(F.col("kept_columns") != PURCHASE_SALE_COLUMNS)
 
 
 def purchase_sale_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Workbooks whose purchase-and-sale sheet keeps other than 7 columns."""
-    data = purchase_sale_data_rows(spark, base)
-    return kept_columns(data).filter(F.col("kept_columns") != PURCHASE_SALE_COLUMNS)
+    return misshapen_workbooks(_sheet(spark, base, PURCHASE_SALE))
 
 
 def purchase_sale(spark: SparkSession, base: str) -> DataFrame:
     """Purchase-and-sale trades of well-formed workbooks, zero-P&L rows removed, dated by file name."""
-    data = purchase_sale_data_rows(spark, base)
-    good = kept_columns(data).filter(F.col("kept_columns") == PURCHASE_SALE_COLUMNS).select("file_name")
-    rows = data.join(good, "file_name", "left_semi")
-    out = rows.select(
+    return purchase_sale_trades(_sheet(spark, base, PURCHASE_SALE))
+
+
+def purchase_sale_trades(rows: DataFrame) -> DataFrame:
+    """The trades on purchase-and-sale ``rows``."""
+    out = purchase_sale_data_rows(rows).filter(F.col("kept_columns") == PURCHASE_SALE_COLUMNS).select(
         "rec_date",
         F.date_format("rec_date", "dd-MM-yyyy").alias("statement_date"),
         "file_name",
@@ -116,7 +122,11 @@ PURCHASE_SALE_QUARANTINE_SQL = (
 
 def financial_summary(spark: SparkSession, base: str) -> DataFrame:
     """Numbered item rows of the financial-summary sheets: label, currency and amount as text."""
-    rows = _sheet(spark, base, FINANCIAL_SUMMARY)
+    return summary_items(_sheet(spark, base, FINANCIAL_SUMMARY))
+
+
+def summary_items(rows: DataFrame) -> DataFrame:
+    """The numbered items on financial-summary ``rows``."""
     items = rows.filter(F.coalesce(F.get("cells", 1).rlike(r"^[0-9]"), F.lit(False)))
     return items.select(
         "rec_date", "file_name", "row_no",

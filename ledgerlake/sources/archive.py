@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MEMBER_SCHEMA = T.StructType([
-    T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()),
     T.StructField("content", T.StringType()),
 ])
@@ -30,32 +29,30 @@ def _members(password: bytes | None, member_pattern: str | None):
     def run(batches):
         import pandas as pd
 
-        for pdf in batches:
-            out = {"archive": [], "member": [], "content": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
+        for files in batches:
+            for *key, content in files.itertuples(index=False):
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
                     for info in z.infolist():
-                        if info.is_dir():
-                            continue
-                        if member_pattern and not re.search(member_pattern, info.filename):
-                            continue
-                        data = z.read(info, pwd=password)
-                        out["archive"].append(path.rsplit("/", 1)[-1])
-                        out["member"].append(info.filename.rsplit("/", 1)[-1])
-                        out["content"].append(data.decode("utf-8", errors="replace"))
-            yield pd.DataFrame(out, columns=list(out))
+                        if not info.is_dir() and (not member_pattern or re.search(member_pattern, info.filename)):
+                            text = z.read(info, pwd=password).decode("utf-8", errors="replace")
+                            yield pd.DataFrame([(*key, info.filename.rsplit("/", 1)[-1], text)], columns=[*files.columns[:-1], "member", "content"])
 
     return run
 
 
+def archived_files(files: DataFrame, password: str | None = None, member_pattern: str | None = None) -> DataFrame:
+    """``member`` and ``content`` of every file in the archives in the last column of ``files``, after its other columns."""
+    schema = T.StructType([*files.schema.fields[:-1], *MEMBER_SCHEMA.fields])
+    return files.mapInPandas(_members(password.encode() if password is not None else None, member_pattern), schema)
+
+
 def archive_members(
     spark: SparkSession, paths, name_contains: str = "TradeFile", password: str | None = None,
     member_pattern: str | None = None,
 ) -> DataFrame:
     """(archive, member, content) for every member of the archives whose name contains ``name_contains``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{name_contains}*").load(paths)
-    pwd = password.encode() if password is not None else None
-    return files.select("path", "content").mapInPandas(_members(pwd, member_pattern), MEMBER_SCHEMA)
+    return archived_files(files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "content"), password, member_pattern)
 
 
 def member_lines(members: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,20 @@ _CP1252_FROM = "".join(a for a, b in zip(_LATIN1_C1, _CP1252_C1) if not ("\udc80
 _CP1252_TO = "".join(b for b in _CP1252_C1 if not ("\udc80" <= b <= "\udcff"))
 
 
+def windows_1252(content: Column | str) -> Column:
+    """Text of Windows-1252 bytes."""
+    return F.translate(F.decode(content, "ISO-8859-1"), _CP1252_FROM, _CP1252_TO)
+
+
+def csv_cells(line: Column) -> Column:
+    """The cells of a CSV line without line breaks, as an array of text; lines without quotes are split plainly."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*)'), F.lit(1))
+    plain = F.transform(found, lambda c: F.when(
+        c.startswith('"') & c.endswith('"') & (F.length(c) > 1),
+        F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+    return F.when(line.contains('"'), plain).otherwise(F.split(line, ",", -1))
+
+
 def csv_encoded(spark: SparkSession, paths, null_tokens=NULL_TOKENS) -> DataFrame:
     """Windows-1252 header CSV decoded without loss, with the null-token rules.
 

@@ -23,6 +23,11 @@ QUOTES = "quotes"
 RATE_BENCHMARKS = "rate_benchmarks"
 CLIENT_BALANCES = "client_balances"
 
+# Files as delivered, one row per delivery with the file's bytes.
+STATEMENT_FILES = "statement_files"
+WORKBOOK_FILES = "workbook_files"
+ARCHIVE_FILES = "archive_files"
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"

@@ -25,7 +25,6 @@ NS = {
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 ROW_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
     T.StructField("sheet_index", T.IntegerType()),
     T.StructField("sheet_name", T.StringType()),
     T.StructField("row_no", T.IntegerType()),
@@ -81,23 +80,24 @@ def read_workbook(content: bytes):
 def _rows_of_files(batches):
     import pandas as pd
 
-    for pdf in batches:
-        out = {"file_name": [], "sheet_index": [], "sheet_name": [], "row_no": [], "cells": []}
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            for idx, sheet, row_no, cells in read_workbook(bytes(content)):
-                out["file_name"].append(name)
-                out["sheet_index"].append(idx)
-                out["sheet_name"].append(sheet)
-                out["row_no"].append(row_no)
-                out["cells"].append(cells)
-        yield pd.DataFrame(out, columns=list(out))
+    for files in batches:
+        keys = files.columns[:-1]
+        for *key, content in files.itertuples(index=False):
+            rows = pd.DataFrame(read_workbook(bytes(content)), columns=["sheet_index", "sheet_name", "row_no", "cells"])
+            for k, (name, value) in enumerate(zip(keys, key)):
+                rows.insert(k, name, value)
+            yield rows
+
+
+def sheet_rows(files: DataFrame) -> DataFrame:
+    """Every row of every sheet of the workbooks in the last column of ``files``, after its other columns."""
+    return files.mapInPandas(_rows_of_files, T.StructType([*files.schema.fields[:-1], *ROW_SCHEMA.fields]))
 
 
 def workbook_rows(spark: SparkSession, paths, glob: str = "*.xlsx") -> DataFrame:
     """Every row of every sheet of the workbooks under ``paths``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)
-    return files.select("path", "content").mapInPandas(_rows_of_files, ROW_SCHEMA)
+    return sheet_rows(files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"))
 
 
 def sheet_table(rows: DataFrame, sheet, header: bool = True) -> DataFrame:

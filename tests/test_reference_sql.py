@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
-from ledgerlake.plans import balances, mapping, market, positions, quality, statements, trading, workbooks
+from ledgerlake.plans import balances, closing, mapping, market, positions, quality, statements, trading, workbooks
 from ledgerlake.streaming.quotes import STREAM_SECURITY_PRICES_SQL
 
 CASES = {
@@ -55,6 +55,9 @@ CASES = {
     "financial_summary": (workbooks.financial_summary, workbooks.FINANCIAL_SUMMARY_SQL),
     "defined_settlements": (workbooks.defined_settlements, workbooks.DEFINED_SETTLEMENTS_SQL),
     "product_match_audit": (workbooks.product_match_audit, workbooks.PRODUCT_MATCH_AUDIT_SQL),
+    "margin_shortfalls": (closing.margin_shortfalls, closing.MARGIN_SHORTFALLS_SQL),
+    "day_close_status": (closing.day_close_status, closing.DAY_CLOSE_STATUS_SQL),
+    "monthly_client_statement": (closing.monthly_client_statement, closing.MONTHLY_CLIENT_STATEMENT_SQL),
     "closeouts": (statements.closeouts, statements.CLOSEOUTS_SQL),
 }
 for _feed in statements.FEEDS:
