@@ -227,10 +227,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         "place", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"), "own", "id", F.coalesce("component", "id").alias("component"), "signature", "shingles")
     pairs = members.withColumn("first", F.least("own", "with")).withColumn("second", F.greatest("own", "with")).drop("with")
     rest = pairs.groupBy("place", "first", "second").applyInArrow(_compared(rows, percent, miss), "a long, b long")
-    final = connected_components(links.union(rest), f"{folder}/components")
-
-    of_class = classes.join(final, F.col("id") == F.col("node")).select("digest", "component")
-    least = classes.select("digest", "id").join(of_class, "digest", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    # Only whole components are joined from here on, so few links are left.
+    for end in ("a", "b"):
+        rest = rest.join(found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    rest = rest.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = connected_components(rest, f"{folder}/components").toDF("component", "joined")
+
+    rooted = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    least = rooted.join(joined, "component", "left").select("digest", F.coalesce("joined", "component").alias("component_id"))
     return profiles.join(least, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

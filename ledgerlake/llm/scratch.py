@@ -21,17 +21,23 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node of ``edges(u, v)`` leads to one node, which leads nowhere else."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), "v"), F.struct(F.col("v").alias("node"), "v"))).alias("e"))
+    return ends.groupBy("e.node").agg(F.min("e.v").alias("low"), F.max("e.v").alias("high")).where("low < high").count() == 0
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``(node, component)`` for every node in ``links(a, b)``: the smallest node that it reaches.
 
-    Alternates two steps until nothing changes: each node's larger neighbours
-    link to its smallest neighbour, then its smaller ones do.  Every step is a
-    grouped minimum and a join, so a node with many links is never gathered
-    in one place, and the number of links never grows.
+    Alternates two steps until every node is linked to its component alone: each
+    node's larger neighbours link to its smallest neighbour, then its smaller ones
+    do.  Every step is a grouped minimum and a join, so a node with many links is
+    never gathered in one place, and the number of links never grows.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    edges, seen, step = stored(edges, f"{folder}/0"), None, 0
-    while True:
+    edges, step = stored(edges, f"{folder}/0"), 0
+    while not _settled(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -41,9 +47,5 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
             F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.*").where("u <> v").distinct()
         step += 1
         edges = stored(smaller, f"{folder}/{step}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.union(edges.select("v", "v").distinct())
