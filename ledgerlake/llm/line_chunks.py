@@ -1,13 +1,13 @@
-"""Remove multi-line passages that repeat anywhere in the corpus, found by content-defined chunks of lines.
+"""Remove passages of whole lines that repeat anywhere in the corpus.
 
-1. A rolling hash over the hashes of the last two lines decides where a text's
-   lines are cut into chunks, so the same lines give the same chunks wherever they
-   stand.  A line of 20 words or more is a chunk of its own.
-2. Chunks with equal hashes are compared byte for byte with their first
-   occurrence (by document id, then line).  Equal ones are extended, line by line,
-   over the neighbouring chunks as far as both texts agree.
-3. Adjacent repeated lines form a passage.  Passages of ``least_words`` words or
-   more are removed everywhere but at the first occurrence; shorter ones stay.
+1. A span is a run of lines that holds ``least_words`` words or more and would hold
+   fewer without its first or its last line.  Each line that has enough words after
+   it begins a span, and each that has enough before it ends one, so the spans of a
+   long passage cover all of it, however short its lines are.
+2. Spans with equal texts (by 128 bits of SHA-256) are repeats of their first
+   occurrence (by document id, then line), unless they overlap it.
+3. Every line of a repeat is removed, and so are the lines without words around it,
+   as far as the first occurrence has the same ones.
 
 Null texts stay null and take no part.  Rows that are equal in id and text are one
 document; other rows that share an id are separate ones.
@@ -15,7 +15,7 @@ document; other rows that share an id are separate ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.scratch import scratch_dir, stored
@@ -25,15 +25,23 @@ _WORDS = r"regexp_count({}, '[^\\x20\\x09-\\x0D]+')"
 _KEY = ["doc_id", "digest"]
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """One row for each chunk: its first line, its number of lines, the neighbours' outer borders and its hash."""
+def _spans(docs: DataFrame, least_words: int) -> DataFrame:
+    """One row for each span: its first and last line, the lines without words on both sides and a digest of its text."""
+    w = least_words
     lines = docs.where("text IS NOT NULL").select(*_KEY, F.split("text", "\n", -1).alias("lines"))
-    lines = lines.withColumn("hashes", F.expr("transform(lines, x -> xxhash64(x))")).withColumn("long", F.expr(f"transform(lines, x -> length(x) >= 39 AND {_WORDS.format('x')} >= 20)"))
-    starts = lines.withColumn("starts", F.expr(
-        "filter(sequence(0, size(lines) - 1), i -> i = 0 OR long[i] OR long[i - 1] OR pmod(xxhash64(if(i > 1, hashes[i - 2], 0L), hashes[i - 1]), 2) = 0)"))
-    return starts.select(*_KEY, F.expr("""inline(transform(starts, (s, k) -> named_struct(
-        'start', s, 'n', coalesce(get(starts, k + 1), size(lines)) - s, 'previous', coalesce(get(starts, k - 1), 0), 'next', coalesce(get(starts, k + 2), size(lines)),
-        'single', NOT long[s], 'hash', xxhash64(slice(hashes, s + 1, coalesce(get(starts, k + 1), size(lines)) - s)))))""")).where("n > 1 OR NOT single").drop("single")
+    # A line needn't count for more words than a span must have.
+    lines = lines.withColumn("words", F.expr(f"transform(lines, x -> least({_WORDS.format('x')}, {w}))"))
+    lines = lines.withColumn("worded", F.expr("filter(sequence(0, size(lines) - 1), i -> words[i] > 0)"))
+    # For each word, the place of its line in ``worded``
+    lines = lines.withColumn("at", F.expr("flatten(transform(worded, (i, k) -> array_repeat(k, words[i])))"))
+    spans = lines.select(*_KEY, "lines", "worded", F.expr(f"""if(size(at) < {w}, array(), array_distinct(transform(
+        filter(sequence(0, greatest(size(at) - {w}, 0)), p -> p = 0 OR at[p - 1] < at[p] OR p + {w} = size(at) OR at[p + {w - 1}] < at[p + {w}]),
+        p -> shiftleft(CAST(at[p] AS BIGINT), 32) + at[p + {w - 1}])))""").alias("spans"))
+    spans = spans.select(*_KEY, "lines", F.expr("""transform(transform(spans, x -> named_struct('a', CAST(shiftright(x, 32) AS INT), 'b', CAST(x & 4294967295 AS INT))), x -> named_struct(
+        'start', worded[x.a], 'end', worded[x.b], 'previous', coalesce(get(worded, x.a - 1), -1), 'next', coalesce(get(worded, x.b + 1), size(lines))))""").alias("spans"))
+    return spans.select(*_KEY, F.expr("""inline(transform(spans, x -> named_struct('start', x.start, 'end', x.end,
+        'ahead', slice(lines, x.previous + 2, x.start - x.previous - 1), 'behind', slice(lines, x.end + 2, x.next - x.end - 1),
+        'span', unhex(left(sha2(array_join(slice(lines, x.start + 1, x.end - x.start + 1), '\n'), 256), 32)))))"""))
 
 
 def _agreeing(a: str, b: str, sign: str) -> str:
@@ -45,25 +53,15 @@ def _agreeing(a: str, b: str, sign: str) -> str:
 
 def without_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``n_lines`` and ``n_removed`` (lines)."""
-    folder = scratch_dir(docs.sparkSession, "line-chunks")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").where("doc_id IS NOT NULL")
-    chunks = stored(_chunks(keyed), f"{folder}/chunks")
-    repeated = chunks.groupBy("hash", "n").agg(F.count("*").alias("times"), F.min(F.struct(*_KEY, "start")).alias("first")).where("times > 1")
-    places = chunks.join(repeated, ["hash", "n"]).withColumn("is_first", F.struct(*_KEY, "start") == F.col("first")).drop("times", "first")
-    by_text = places.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n", "previous", "next", "hash", "is_first")).alias("places"))
-    found = keyed.join(by_text, _KEY).dropDuplicates(_KEY).select(*_KEY, F.split("text", "\n", -1).alias("lines"), F.expr("transform(places, p -> p.start)").alias("known"), "places")
-    pieces = stored(found.select(*_KEY, "lines", "known", F.explode("places").alias("p")).select(*_KEY, "p.*", F.expr("slice(lines, p.start + 1, p.n)").alias("body"), F.expr(
-        "if(array_contains(known, p.previous), array(), slice(lines, p.previous + 1, p.start - p.previous))").alias("ahead"), F.expr(
-        "if(array_contains(known, p.start + p.n), array(), slice(lines, p.start + p.n + 1, p.next - p.start - p.n))").alias("behind")), f"{folder}/pieces")
-
-    first = pieces.where("is_first").select("hash", "n", *[F.col(c).alias(f"first_{c}") for c in ("body", "ahead", "behind")])
-    same = pieces.where("NOT is_first").join(first, ["hash", "n"]).where("body = first_body").select(
-        *_KEY, "start", "body", "ahead", "behind", F.expr(_agreeing("ahead", "first_ahead", "-")).alias("back"), F.expr(_agreeing("behind", "first_behind", "")).alias("on"))
-    gone = same.select(*_KEY, (F.col("start") - F.col("back")).alias("from"), F.posexplode(F.expr(
-        "concat(slice(ahead, size(ahead) - back + 1, back), body, slice(behind, 1, on))"))).select(*_KEY, (F.col("from") + F.col("pos")).alias("line"), F.expr(_WORDS.format("col")).alias("words")).distinct()
-    passage = gone.withColumn("passage", F.col("line") - F.row_number().over(Window.partitionBy(*_KEY).orderBy("line")))
-    passage = passage.groupBy(*_KEY, "passage").agg(F.sum("words").alias("words"), F.collect_list("line").alias("lines")).where(F.col("words") >= least_words)
-    gone = passage.groupBy(*_KEY).agg(F.flatten(F.collect_list("lines")).alias("gone")).select(F.col("doc_id").alias("gone_id"), F.col("digest").alias("gone_digest"), "gone")
+    spans = stored(_spans(keyed, least_words), scratch_dir(docs.sparkSession, "line-spans"))
+    place = F.struct(*_KEY, "start", "end", "ahead", "behind")
+    repeated = spans.groupBy("span").agg(F.count("*").alias("times"), F.min(place).alias("first")).where("times > 1").drop("times")
+    repeats = spans.join(repeated, "span").where("doc_id <> first.doc_id OR digest <> first.digest OR start > first.end")
+    gone = repeats.select(*_KEY, F.expr(
+        f"sequence(start - {_agreeing('ahead', 'first.ahead', '-')}, end + {_agreeing('behind', 'first.behind', '')})").alias("lines"))
+    gone = gone.groupBy(*_KEY).agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("gone")).select(
+        F.col("doc_id").alias("gone_id"), F.col("digest").alias("gone_digest"), "gone")
 
     own = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", F.xxhash64("text").alias("digest"))
     joined = own.join(gone, (F.col("doc_id") == F.col("gone_id")) & (F.col("digest") == F.col("gone_digest")), "left")

@@ -94,6 +94,20 @@ def test_repeated_passages(docs, empty):
     assert line_chunks.without_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("lines, words", [(3, 18), (5, 12), (8, 8), (30, 8), (60, 1)])
+def test_repeated_passages_of_short_lines(spark, lines, words):
+    rows, kept = [], {}
+    for k in range(0, 40, 2):
+        passage = "\n".join(" ".join(f"w{DRAW.randrange(10**6)}" for _ in range(words)) + "\n" * (n % 3 == 1) for n in range(lines))
+        rows += [(k, f"{prose(8)}\n{passage}\n{prose(7)}"), (k + 1, f"{prose(6)}\n{passage}\n{prose(9)}")]
+        kept |= {k: rows[-2][1], k + 1: "\n".join((rows[-1][1].split("\n")[0], rows[-1][1].split("\n")[-1]))}
+    # Lines that are common one by one aren't a passage; a text's own repeats keep their first occurrence.
+    rows += [(100, "\n".join(r[1].split("\n")[1] for r in rows[:10:2])), (101, "\n".join(["ten words that stand in every line of this text"] * 20))]
+    kept |= {100: rows[-2][1], 101: "\n".join(rows[-1][1].split("\n")[:5])}
+    got = line_chunks.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == kept
+
+
 def test_apportionment_follows_highest_quotients(spark):
     shares = [("a", 53.0), ("b", 24.0), ("c", 23.0), ("d", 0.0), (None, 23.0)]
     for seats in (0, 1, 2, 7, 100):
