@@ -99,7 +99,7 @@ def _score(order: int, least: int, alpha: float):
     return run
 
 
-def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2, alpha: float = 0.4) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3, least: int = 2, alpha: float = 0.4) -> DataFrame:
     """``(doc_id, n_words, log_score, per_word)`` for ``docs(doc_id, text)``: the sum of its words' scores, and their mean."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shelves, bucket_bits = 1 + size // SHELF_BYTES, max(1, (order * size // SHELF_BYTES).bit_length())
@@ -115,5 +115,5 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2, alpha: float
 
 
 def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's score under the corpus' own n-gram model."""
+    """Every document's score under the corpus' own trigram model."""
     return backoff_scores(spark.read.parquet(table_path(base, "documents")))

@@ -87,6 +87,12 @@ def test_backoff_scores(docs, order):
         assert r["log_score"] == pytest.approx(sum(score(tuple(w[max(0, k - order + 1) : k + 1])) for k in range(len(w))))
 
 
+def test_document_likelihood_looks_at_two_words_of_context(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["log_score"] for r in lm_scores.document_likelihood(spark, str(tmp_path)).collect()}
+    assert got == pytest.approx({r["doc_id"]: r["log_score"] for r in lm_scores.backoff_scores(docs, order=3).collect()})
+
+
 def test_repeated_passages(docs, empty):
     got = {r["doc_id"]: r for r in line_chunks.without_repeated_passages(docs).collect()}
     assert PASSAGE in got[10]["text"] and got[11]["text"] == ROWS[10][1].split("\n")[0] and got[11]["n_removed"] == 3
