@@ -100,6 +100,7 @@ def _search(windows: Windows, ahead: int, cut: int | None):
                 change = np.zeros(len(block.hashes) + 1, dtype=np.int64)
                 np.add.at(change, first, 1)
                 np.add.at(change, first + windows.lengths[window], -1)
+                covered = np.cumsum(change) > 0  # over the whole block: a window may end where the next text begins
                 row = np.searchsorted(block.rows, first, side="right") - 1
                 for r, w in set(zip(row.tolist(), window.tolist())):
                     items[block.first + r] = [*(items[block.first + r] or ()), *windows.items[w]]
@@ -109,7 +110,7 @@ def _search(windows: Windows, ahead: int, cut: int | None):
                     old = np.frombuffer(earlier[block.first + k] or b"", np.int64).reshape(-1, 2)
                     if k in touched or len(old):
                         hit = np.zeros(b - a + 2, dtype=np.int8)
-                        hit[1:-1] = np.cumsum(change[a:b]) > 0
+                        hit[1:-1] = covered[a:b]
                         for x, y in old:
                             hit[x + 1 : y + 1] = 1
                         old = np.flatnonzero(np.diff(hit)).reshape(-1, 2)

@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,16 @@ def test_benchmark_spans(spark, docs, empty):
     assert decontamination.benchmark_spans(empty.select("doc_id", "text"), benchmark).count() == 0
 
 
+def test_neighbouring_texts_that_end_with_an_item(spark):
+    items = [prose(n) for n in (14, 10, 4)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [(k, f"before it {items[k % 3]}" if k % 2 else items[k % 3]) for k in range(12)]
+    found = decontamination.benchmark_spans(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), benchmark).collect()
+    for r in found:
+        ahead = 2 * (r["doc_id"] % 2)
+        assert np.frombuffer(r["_spans"], np.int64).tolist() == [ahead, ahead + (14, 10, 4)[r["doc_id"] % 3]]
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_backoff_scores(docs, order):
     texts = {r[0]: (r[1] or "").lower().split() for r in ROWS}
