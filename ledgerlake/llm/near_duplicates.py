@@ -246,6 +246,12 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near-duplicates of a kept document."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id.
+
+    Rows are told apart by a number of their own, so repeated and null ids are no exception.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), scratch_dir(docs.sparkSession, "numbered-rows"))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

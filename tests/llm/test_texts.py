@@ -63,6 +63,13 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.one_of_each_group(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_with_repeated_and_null_ids(spark):
+    one, two, three = prose(80), prose(80), prose(80)
+    rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (7, three), (7, prose(70)), (8, three), (3, three), (None, None), (None, None), (9, "")]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, one), (None, two), (3, three), rows[6], (None, None), (None, None), (9, "")])
+
+
 def test_benchmark_spans(spark, docs, empty):
     benchmark = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, None), (3, prose(12)), (4, "word")], "item_id long, text string")
     found = {r["doc_id"]: r for r in decontamination.benchmark_spans(docs.select("doc_id", "text"), benchmark).collect()}
