@@ -38,7 +38,7 @@ def _slots(data: np.ndarray) -> list[np.ndarray]:
     wide, out = _FOLD[data].astype(np.uint64), []
     packed = np.zeros(len(data), dtype=np.uint64)
     for n in range(max(LENGTHS)):
-        packed[: len(data) - n] |= wide[n:] << np.uint64(8 * n)
+        packed[: max(0, len(data) - n)] |= wide[n:] << np.uint64(8 * n)
         if n + 1 in LENGTHS:
             out.append((((packed + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)[: max(0, len(data) - n)])
     return out

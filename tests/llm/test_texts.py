@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +193,9 @@ def test_toxicity_and_quality_on_held_out_texts(spark):
     labels = table.where("doc_id BETWEEN 0 AND 399").select("doc_id", F.col("good").cast("int").alias("quality"))
     drawn = quality.resampled(table, labels).where("doc_id >= 400").collect()
     assert sum(r["good"] == r["sampled"] for r in drawn) >= 0.97 * len(drawn)
+
+
+@pytest.mark.parametrize("size", range(7))
+def test_features_of_a_tiny_text_alone(size):
+    every = np.ones(1 << toxicity.SLOT_BITS, dtype=bool)
+    assert [len(x) for x in toxicity._features(pa.array(["abcdef"[:size]]), every)] == [sum(max(0, size - n + 1) for n in toxicity.LENGTHS)]
