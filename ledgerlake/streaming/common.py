@@ -55,3 +55,23 @@ def run_stream(writer, available_now: bool = True, processing_time: str | None =
         query.awaitTermination()
         return query
     return writer.trigger(processingTime=processing_time or "1 minute").start()
+
+
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_stateful_stream(writer, available_now: bool = True, processing_time: str | None = None, timers: bool = True):
+    """As ``run_stream``, with the state store that custom stateful operators need.
+
+    Batches without data only serve ``timers``; where state expires by the clock, they would go on for ever.
+    """
+    conf = SparkSession.active().conf
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB, "spark.sql.streaming.noDataMicroBatches.enabled": str(timers).lower()}
+    before = {key: conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)  # a stream takes the settings over when it starts
+    try:
+        return run_stream(writer, available_now, processing_time)
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)

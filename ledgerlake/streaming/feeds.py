@@ -1,31 +1,36 @@
 """Statement files loaded continuously as they land (replacing polling loops).
 
-Landed statement lines are read with the file stream source; each micro
-batch is handled in ``foreachBatch``:
-
-1. The batch's rows are written under ``landed/batch_id=<epoch>``
-   (partitioned by rec_date) by overwrite, so a replayed epoch rewrites the same folder and nothing is
-   loaded twice.
-2. Every (feed, rec_date) the batch touched is recomputed from all landed
-   rows of that date - append feeds keep every row, the others the latest
-   delivery of each line - and written over that date's partition of the
-   final table.  A date whose files arrive over several micro-batches thus
-   always holds all its files.
-
-Progress (which files were read) is kept in the stream checkpoint, so a
-restart resumes where it stopped.
+A stateful stream operator keeps the latest delivery of each line in the state store.
+Its unit is the slice: the lines of one feed and business date, dealt by file and block
+of lines, so that a busy date is spread over several tasks.  When any line of a slice
+arrives, the operator merges it with the lines it knows and gives the whole slice back;
+``foreachBatch`` writes it over the slice's partition of the final table.  A micro-batch
+thus reads its own files only, never the history, and a date whose files arrive over
+several micro-batches always holds all its files.
+
+Append feeds keep every delivered row: they pass the operator without state, and each
+micro-batch has a partition of its own.
+
+The final table is partitioned by feed, business date and slice.  A replayed micro-batch
+starts from the same state and overwrites the same partitions, and the checkpoint records
+which files were read, so a restart neither loses nor repeats a line.  ``keep_days``
+bounds the state: a slice that gets no file for so long is forgotten, and if one
+arrives after all, it is merged with the slice's rows in the table.
 """
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from ledgerlake.functions.dates import statement_date
-from ledgerlake.operators.deliveries import latest_delivery
-from ledgerlake.sinks.tables import clustered, overwrite_partitions
+from ledgerlake.operators.deliveries import LINE_KEY, latest_delivery
+from ledgerlake.sinks.tables import overwrite_partitions, path_exists
 from ledgerlake.sources.tables import POSITION_LINES, TRADE_LINES
-from ledgerlake.streaming.common import new_work_dir, run_stream, table_stream
+from ledgerlake.streaming.common import new_work_dir, run_stateful_stream, table_stream
 
 TRADE_STREAM_COLUMNS = (
     "feed", "rec_date", "file_name", "line_no", "account_no", "trade_date", "buy_sell", "contract", "exchange",
@@ -35,42 +40,96 @@ POSITION_STREAM_COLUMNS = (
     "feed", "rec_date", "file_name", "line_no", "client_code", "exchange", "contract", "del_month", "call_put",
     "strike", "lots", "trade_price", "settlement_price", "unrealised_pl", "currency", "received_at",
 )
+LINES_PER_BLOCK = 1_000_000
+PARTITIONS = ("feed", "rec_date", "slice")
 
 
-def publish_touched_dates(landed: DataFrame, touched: DataFrame, append_feeds, columns, final_path: str) -> None:
-    """Recompute the final rows of the touched (feed, rec_date) pairs and overwrite them."""
-    keys = touched.select(F.col("feed").alias("_t_feed"), F.col("rec_date").alias("_t_date"))
-    rows = landed.join(
-        keys, F.col("feed").eqNullSafe(F.col("_t_feed")) & F.col("rec_date").eqNullSafe(F.col("_t_date")), "left_semi"
-    )
-    append = rows.filter(F.col("feed").isin(list(append_feeds)))
-    replace = latest_delivery(rows.filter(~F.col("feed").isin(list(append_feeds))))
-    out = append.unionByName(replace).select(*columns)
-    overwrite_partitions(out, final_path, ["feed", "rec_date"], ["file_name", "line_no"])
+def _packed(rows: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+class LatestLines(StatefulProcessor):
+    """Keeps the latest delivery of every line of a slice; exact copies all stay.
+
+    Gives back the whole slice, with ``remembered`` false if it had no state before.
+    """
+
+    def __init__(self, append_feeds: tuple[str, ...], keep_days: int | None) -> None:
+        self.append_feeds, self.keep_days = append_feeds, keep_days
+
+    def init(self, handle) -> None:
+        self.lines = handle.getValueState("lines", "packed binary", self.keep_days and self.keep_days * 86_400_000)
+
+    def handleInputRows(self, key, rows, timerValues):
+        if key[0].split("/")[0] in self.append_feeds:
+            yield from (part.assign(remembered=True) for part in rows)
+            return
+        lines, stored = pd.concat(list(rows), ignore_index=True), self.lines.get() if self.lines.exists() else None
+        if stored:
+            lines = pd.concat((pa.ipc.open_stream(bytes(stored[0])).read_pandas(), lines), ignore_index=True)
+        lines = lines[lines["received_at"] == lines.groupby(list(LINE_KEY))["received_at"].transform("max")]
+        self.lines.update((_packed(lines),))
+        yield lines.assign(remembered=stored is not None)
+
+    def close(self) -> None:
+        pass
+
 
+def latest_lines(stream: DataFrame, append_feeds, slices: int = 1, keep_days: int | None = None) -> DataFrame:
+    """The stream's lines with their slice, each slice whole whenever one of its lines arrives."""
+    dealt = F.pmod(F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_BLOCK)), F.lit(slices))
+    keyed = stream.withColumn("slice", F.concat_ws("/", "feed", F.coalesce(statement_date("feed", "file_name").cast("string"), F.lit("")), dealt))
+    schema = keyed.withColumn("remembered", F.lit(True)).schema
+    mode = "ProcessingTime" if keep_days else "None"
+    return keyed.groupBy("slice").transformWithStateInPandas(LatestLines(tuple(append_feeds), keep_days), schema, "Append", mode)
 
-def statement_batch_writer(work: str, append_feeds, columns):
-    """The ``foreachBatch`` function of a statement stream rooted at ``work``."""
-    landed_path = f"{work}/landed"
-    final_path = f"{work}/final"
+
+def statement_batch_writer(work: str, append_feeds):
+    """The ``foreachBatch`` function that writes slices over their partitions of the table ``<work>/final``.
+
+    ``loaded_in`` is the micro-batch that wrote a row.  Rows of a slice without state that an
+    earlier one wrote are kept, unless delivered anew; those of a first attempt of this one aren't.
+    """
+    final = f"{work}/final"
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        dated = batch.withColumn("rec_date", statement_date("feed", "file_name"))
-        # The landed history is only ever pruned by date, so it is partitioned
-        # by date alone (fewer, larger files than per feed and date).
-        clustered(dated, ["rec_date"], ["feed", "file_name", "line_no"]).write.mode("overwrite").partitionBy(
-            "rec_date"
-        ).parquet(f"{landed_path}/batch_id={epoch_id}")
-        touched = dated.select("feed", "rec_date").distinct()
-        if touched.limit(1).count() == 0:
-            return
-        landed = spark.read.parquet(landed_path).filter(F.col("batch_id") <= epoch_id).drop("batch_id")
-        publish_touched_dates(landed, touched, append_feeds, columns, final_path)
+        appended = F.col("feed").isin(list(append_feeds))
+        number = F.when(appended, F.lit(f"batch-{epoch_id}")).otherwise(F.substring_index("slice", "/", -1))
+        rows = batch.withColumn("rec_date", statement_date("feed", "file_name")).withColumn("slice", number).withColumn("loaded_in", F.lit(epoch_id))
+        if path_exists(spark, final):
+            staged = f"{work}/staged/{epoch_id}"
+            rows.write.mode("overwrite").parquet(staged)  # the operator runs once, however often its rows are read below
+            rows = spark.read.schema(rows.schema).parquet(staged)
+            new = rows.where("NOT remembered").select(*PARTITIONS).distinct().collect()  # bounded by feeds, dates and slices
+            dates = {r["rec_date"] for r in new}
+            dated = F.col("rec_date").isin([d for d in dates if d]) | (F.col("rec_date").isNull() if None in dates else F.lit(False))
+            stored = spark.read.schema(rows.drop("remembered").schema).parquet(final).where(dated & (F.col("loaded_in") < epoch_id))
+            keys = spark.createDataFrame(new, rows.select(*PARTITIONS).schema).alias("new")
+            stored = stored.alias("old").join(F.broadcast(keys), [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in PARTITIONS], "left_semi")
+            if new and not stored.isEmpty():
+                merged = f"{work}/merged/{epoch_id}"
+                stored = latest_delivery(stored.unionByName(rows.where("NOT remembered").drop("remembered")))
+                stored.unionByName(rows.where("remembered").drop("remembered")).write.mode("overwrite").parquet(merged)
+                rows = spark.read.schema(stored.schema).parquet(merged)
+        overwrite_partitions(rows.drop("remembered"), final, PARTITIONS, ["file_name", "line_no"])
 
     return write_batch
 
 
+def start_statement_stream(stream: DataFrame, work: str, append_feeds, slices: int = 1, keep_days: int | None = None, available_now: bool = True):
+    """Load ``stream`` into ``<work>/final``; with ``available_now`` process what has landed, then stop.
+
+    ``slices`` is the number of tasks that share one feed's busiest date; a stream keeps it for life.
+    """
+    lines = latest_lines(stream, append_feeds, slices, keep_days)
+    writer = lines.writeStream.foreachBatch(statement_batch_writer(work, append_feeds)).option("checkpointLocation", f"{work}/checkpoint")
+    return run_stateful_stream(writer, available_now, timers=False)
+
+
 def stream_statement_lines(
     spark: SparkSession,
     landing_dir: str,
@@ -81,22 +140,22 @@ def stream_statement_lines(
     schema,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    **options,
 ):
-    """Start (and with ``available_now`` finish) a statement stream; returns the final table path."""
+    """Start (and with ``available_now`` finish) a statement stream over Parquet files; returns the final table path.
+
+    ``columns`` are those that the table keeps, ``rec_date`` among them; ``options`` go to ``start_statement_stream``.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(statement_batch_writer(work, append_feeds, columns)).option(
-        "checkpointLocation", f"{work}/checkpoint"
-    )
-    run_stream(writer, available_now)
+    lines = reader.parquet(landing_dir).select(*[c for c in columns if c != "rec_date"])
+    start_statement_stream(lines, work, append_feeds, available_now=available_now, **options)
     return f"{work}/final"
 
 
 def _stream_table(spark: SparkSession, base: str, table: str, append_feeds, columns, work: str) -> DataFrame:
-    writer = table_stream(spark, base, table).writeStream.foreachBatch(statement_batch_writer(work, append_feeds, columns))
-    run_stream(writer.option("checkpointLocation", f"{work}/checkpoint"))
+    start_statement_stream(table_stream(spark, base, table), work, append_feeds)
     return spark.read.parquet(f"{work}/final").select(*columns)
 
 
