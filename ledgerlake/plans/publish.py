@@ -173,13 +173,13 @@ def publish_security_prices(spark: SparkSession, base: str, path: str, day: _dt.
     if path_exists(spark, path):
         current = spark.read.parquet(path).filter(F.col("date") == F.lit(day))
         kept = scope_anti_join(current, scope, "security_code").select(*new.columns)
-        day_rows = kept.unionByName(new)
+        day_rows = kept.withColumn("published", F.lit(False)).unionByName(new.withColumn("published", F.lit(True)))
     else:
-        day_rows = new
+        day_rows = new.withColumn("published", F.lit(True))
     stage = f"{staging_root.rstrip('/')}/prices-{uuid.uuid4().hex}"
     day_rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    published = new.count()
+    published, staged = staged.where("published").count(), staged.drop("published")
     if staged.limit(1).count():
         overwrite_partitions(staged, path, ["date"])
     elif path_exists(spark, f"{path.rstrip('/')}/date={day}"):

@@ -15,7 +15,7 @@ spellings of one header become one column.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +41,19 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
-def header_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
-    """First line of a file, read through the cluster file system (only that line)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return (line or "").lstrip("﻿").rstrip("\r")
+def header_layouts(spark: SparkSession, paths, encoding: str = "UTF-8") -> dict[str, list[str]]:
+    """The files of each header line, found by one distributed scan; files without a line are left out.
+
+    A file's first line is the first row of the split that begins at its byte 0.  Only the distinct
+    headers and the files' paths, which the driver lists anyway, come back.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"),
+        F.struct(F.monotonically_increasing_id().alias("place"), F.decode(F.col("value").cast("binary"), encoding).alias("header")).alias("line"))
+    first = lines.where("begin = 0").groupBy("file").agg(F.min("line").alias("line"))
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    rows = first.groupBy(F.ltrim(F.col("line.header"), F.lit("\ufeff")).alias("header")).agg(F.sort_array(F.collect_list(path)).alias("files")).orderBy("header").collect()
+    return {r["header"]: [re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in r["files"]] for r in rows}  # names, not patterns
 
 
 def _text_schema(columns) -> T.StructType:
@@ -72,16 +73,13 @@ def _names(header: str, rule: str | None) -> list[str]:
 def _by_layout(spark: SparkSession, paths, finish, header_rule: str | None = None, multi_line: bool = False,
                encoding: str | None = None) -> DataFrame:
     """One scan per header layout, each passed through ``finish(df, names)``, as a union by column name."""
-    layouts: dict[str, list[str]] = defaultdict(list)
-    for p in [paths] if isinstance(paths, str) else list(paths):
-        layouts[header_line(spark, p, encoding or "UTF-8")].append(p)
     out = None
-    for header, group in layouts.items():
+    for header, group in header_layouts(spark, paths, encoding or "UTF-8").items():
         names = _names(header, header_rule)
         df = _reader(spark, multi_line=multi_line, encoding=encoding).schema(_text_schema(names))
         df = finish(df.option("enforceSchema", True).csv(group), names)
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out
+    return spark.createDataFrame([], T.StructType()) if out is None else out
 
 
 def csv_text(spark: SparkSession, paths, multi_line: bool = False, header_rule: str | None = None) -> DataFrame:
@@ -104,13 +102,26 @@ def csv_headerless(spark: SparkSession, paths, columns, null_tokens=NULL_TOKENS)
     return df.select(*[null_tokens_to_null(F.col(f"`{c}`"), null_tokens).alias(c) for c in columns])
 
 
+NUMBERS = {"long": r"^[+-]?[0-9]{1,18}$", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"}
+
+
 def csv_inferred(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:
-    """Header CSV with typed numbers; a column like '1,234.5' stays text.
+    """Header CSV with typed numbers; a column like '1,234.5' stays text, missing values are null.
 
-    Pass ``schema`` to skip the inference pass over the data.
+    A column of whole numbers becomes long, one of decimal numbers double.  Columns bind by
+    name, also where files order them differently.  ``schema`` names the columns and types
+    wanted and saves the pass over the data that finds the types; cells that don't fit are null.
     """
-    r = _reader(spark)
-    return r.schema(schema).csv(paths) if schema is not None else r.option("inferSchema", True).csv(paths)
+    text = csv_nullable(spark, paths)
+    if schema is not None:
+        # A cast alone would read '9D' as the number 9.
+        number = lambda f, c: F.when(F.trim(c).rlike(NUMBERS["double"]), c) if isinstance(f.dataType, T.FractionalType) else c
+        return text.select(*[number(f, F.col(f"`{f.name}`")).try_cast(f.dataType).alias(f.name) for f in schema])
+    if not text.columns:
+        return text
+    fit = text.agg(*[F.bool_and(F.trim(F.col(f"`{c}`")).rlike(rule)).alias(f"{k} {kind}") for k, c in enumerate(text.columns) for kind, rule in NUMBERS.items()]).first()
+    found = [next((kind for kind in NUMBERS if fit[f"{k} {kind}"]), "string") for k in range(len(text.columns))]
+    return text.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(text.columns, found)])
 
 
 # Windows-1252 maps bytes 0x80-0x9F to printable characters where ISO-8859-1
@@ -172,7 +183,7 @@ def _parse_header(line: str):
 def csv_many(spark: SparkSession, paths, null_tokens=None, header_rule: str | None = None) -> DataFrame:
     """Many header CSV files as one table, each file bound by its own header.
 
-    Files are grouped by header line (one small read per file); each layout
+    Files are grouped by header line (one scan of their text); each layout
     is one scan, optionally header-cleaned, and the layouts are unioned by
     column name (columns missing in a layout are null).  ``file_name`` is
     added from the scan's metadata, URL-decoded.

@@ -8,6 +8,7 @@ import zipfile
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.operators.columns import clean_header, clean_headers, rename_by_position
 from ledgerlake.sinks.export import export_delimited, export_workbooks
@@ -15,11 +16,13 @@ from ledgerlake.sources.archive import archive_members, member_lines
 from ledgerlake.sources.csv import (
     csv_encoded,
     csv_headerless,
+    csv_inferred,
     csv_lines_to_rows,
     csv_many,
     csv_nullable,
     csv_text,
     csv_trailing_delimiter,
+    header_layouts,
 )
 from ledgerlake.sources.workbook import sheet_table, workbook_rows
 
@@ -163,3 +166,31 @@ def test_readers_bind_reordered_and_respelt_headers(spark, tmp_path):
     for read in (csv_nullable, csv_encoded):
         rows = read(spark, [str(a), str(b)])
         assert sorted(tuple(r) for r in rows.select("`Trade No.`", "Qty").collect()) == [("1", "10"), ("2", "20")]
+
+
+def test_inferred_types_bind_by_name(spark, tmp_path):
+    a = _write(tmp_path / "a [1]+b c.csv", 'code,lots,price,total\r\nX1,007,1.5,"1,234.5"\r\nX2,,2,NA\r\n')
+    b = _write(tmp_path / "b.csv", "price,code,total,lots\n.5e1,9D,7,-3\n")
+    _write(tmp_path / "c.csv", b"")
+    got = csv_inferred(spark, str(tmp_path))
+    assert dict(got.dtypes) == {"code": "string", "lots": "bigint", "price": "double", "total": "string"}
+    found = {(r["code"], r["lots"], r["price"], r["total"]) for r in got.collect()}
+    assert found == {("X1", 7, 1.5, "1,234.5"), ("X2", None, 2.0, None), ("9D", -3, 5.0, "7")}
+    declared = csv_inferred(spark, [b], T.StructType([T.StructField("lots", T.IntegerType()), T.StructField("code", T.DoubleType())]))
+    assert [tuple(r) for r in declared.collect()] == [(-3, None)]
+    assert csv_inferred(spark, str(tmp_path / "c.csv")).count() == 0
+
+
+def test_headers_come_from_one_scan_of_many_split_files(spark, tmp_path):
+    for k in range(40):
+        names = ["id", "value", "note"][:: 1 if k % 3 else -1]
+        cells = {"id": k, "value": k * k, "note": "x" * 50}
+        _write(tmp_path / f"{k}.csv", "\n".join([",".join(names), *[",".join(str(cells[n]) for n in names)] * 60]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # several splits a file
+    try:
+        layouts = header_layouts(spark, str(tmp_path))
+        assert {h: len(f) for h, f in layouts.items()} == {"id,value,note": 26, "note,value,id": 14}
+        rows = csv_text(spark, str(tmp_path)).groupBy("id", "value").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r["id"], r["value"], r["count"]) for r in rows} == {(str(k), str(k * k), 60) for k in range(40)}
