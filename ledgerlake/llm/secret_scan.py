@@ -68,16 +68,16 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(known, kind), pa.array(others, kind)], names=["doc_id", "known", "others"])
 
 
-def learnt(found: DataFrame, examples: int, lost: float) -> tuple[list[tuple[Automaton, float]], Automaton | None]:
-    """An automaton and its least score for each kind of credential, and one for candidates in general."""
+def learnt(found: DataFrame, examples: int, lost: float, least: int, longest: int) -> tuple[list[tuple[Automaton, float]], Automaton | None]:
+    """An automaton and its least score for each kind of credential, and one for candidates in general (None without examples)."""
     def drawn(column: str, rank: int) -> list[str]:
-        values = found.select(F.explode(column).alias("s")).where((F.col("s.rank") == rank) & (F.length("s.value") <= 200)).select("s.value").distinct()
+        values = found.select(F.explode(column).alias("s")).where((F.col("s.rank") == rank) & (F.length("s.value") <= longest)).select("s.value").distinct()
         return [r[0] for r in values.orderBy(F.xxhash64("value"), "value").limit(examples).collect()]
 
     formats = []
     for rank in range(3):
         values = drawn("known", rank)
-        if len(values) >= 20:
+        if len(values) >= least:
             first = Automaton(values[::2])
             scores = sorted(first.score(v) for v in values[1::2])
             formats.append((first, scores[int(lost * len(scores))]))
@@ -85,15 +85,20 @@ def learnt(found: DataFrame, examples: int, lost: float) -> tuple[list[tuple[Aut
     return formats, Automaton(others) if others else None
 
 
-def credentials(docs: DataFrame, examples: int = 1000, lost: float = 0.02) -> DataFrame:
-    """``(doc_id, spans)`` for ``docs(doc_id, text)``: an array of ``(start, rank, end, kind)`` in order of start, then kind."""
+def credentials(docs: DataFrame, examples: int = 1000, lost: float = 0.02, least: int = 20, longest: int = 200) -> DataFrame:
+    """``(doc_id, spans)`` for ``docs(doc_id, text)``: an array of ``(start, rank, end, kind)`` in order of start, then kind.
+
+    Automata are fitted on up to ``examples`` distinct values of each kind, none longer than ``longest``
+    characters, and only where a kind has ``least`` of them; candidates of any length are scored.
+    If no candidate is short enough to learn from, the kinds' automata decide alone.
+    """
     schema = "array<struct<start: long, rank: int, end: long, value: string>>"
     found = stored(docs.select("doc_id", "text").mapInArrow(_find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, known {schema}, others {schema}"), scratch_dir(docs.sparkSession, "secrets"))
-    formats, general = learnt(found, examples, lost)
+    formats, general = learnt(found, examples, lost, least, longest)
 
     @F.udf("array<boolean>")
     def follows(values):
-        return [any((s := a.score(v)) >= least and s > general.score(v) for a, least in formats) for v in values]
+        return [any((s := a.score(v)) >= least and (general is None or s > general.score(v)) for a, least in formats) for v in values]
 
     scored = found.withColumn("likely", follows(F.expr("transform(others, x -> x.value)")))
     kinds = ", ".join(f"'{k}'" for k in KINDS)

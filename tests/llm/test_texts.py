@@ -183,6 +183,13 @@ def test_known_credentials_and_inferred_formats(spark):
     assert [(s["start"], s["end"], s["kind"]) for s in got[100]] == [(2, 22, "access")] and got[101] == [] == got[102]
 
 
+def test_only_long_candidates_beside_known_credentials(spark):
+    # Made-up credentials; the only other candidate is too long to learn from.
+    rows = [(k, f"token={''.join(DRAW.choices('0123456789abcdef', k=24))}") for k in range(50)] + [(99, "Z9" * 150)]
+    got = {r["doc_id"]: r["spans"] for r in secret_scan.credentials(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[99] == [] and len(got[0]) == 2
+
+
 def test_toxicity_and_quality_on_held_out_texts(spark):
     # Invented insults mark the toxic texts, runs of signs the bad ones.
     rows = [(k, f"{prose(30)} {'grumblehead' if k % 3 == 0 else 'friend'} {prose(30)}" if k % 5 else " ".join(w + "$$$" for w in prose(60).split()), k % 3 == 0 and k % 5 > 0, k % 5 > 0) for k in range(600)]
