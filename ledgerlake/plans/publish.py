@@ -23,6 +23,8 @@ from ledgerlake.plans import balances, files, mail, mapping, market, positions,
 from ledgerlake.sinks.export import arrow_uri, export_delimited, export_workbooks, workbook_bytes, write_file
 from ledgerlake.sinks.tables import (
     append_rows,
+    bucketed_table,
+    insert_missing_keys,
     overwrite_partitions,
     path_exists,
     replace_all,
@@ -159,6 +161,14 @@ def publish_mapping_day(spark: SparkSession, base: str, mapping_path: str, day:
     return new
 
 
+def publish_mapping_table(spark: SparkSession, base: str, table: str, path: str, day: _dt.date, buckets: int = 64) -> None:
+    """As ``publish_mapping_day``, into a table bucketed by the mapping's keys: only the day's fills are shuffled."""
+    fills = read_table(spark, base, "fills").filter(F.col("file_name") == mapping.fills_file_name(day))
+    rows = mapping.daily_combinations(fills, read_table(spark, base, "broker_routes"))
+    bucketed_table(spark, table, rows.schema, path, mapping.MAPPING_KEYS, buckets)
+    insert_missing_keys(rows, table, mapping.MAPPING_KEYS)
+
+
 def publish_security_prices(spark: SparkSession, base: str, path: str, day: _dt.date, staging_root: str) -> int:
     """Replace ``day``'s bond and equity prices, keeping other products' prices; returns rows published.
 

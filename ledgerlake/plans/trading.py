@@ -9,7 +9,7 @@ form with running sums, so no pairing of buys with sells is materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import statement_date
@@ -176,11 +176,18 @@ def fifo_realised_pnl(spark: SparkSession, base: str, block_lines: int = FIFO_BL
     legs = legs.join(blocks, "blk").withColumn("before", F.col("before_in_block") + F.col("before_block"))
     matched = F.greatest(F.lit(0), F.least(F.col("qty"), F.least("tb", "ts") - F.col("before")))
     legs = legs.withColumn("matched", matched).withColumn("open", F.col("qty") - F.col("matched"))
+
+    def notional(units: Column) -> Column:
+        """Exact sum of price times units: whole and fractional parts apart, as their product wouldn't fit a decimal."""
+        whole, units = F.floor("price"), units.cast("decimal(18,0)")
+        parts = F.sum(whole * units), F.sum((F.col("price") - whole).cast("decimal(9,8)") * units)
+        return (parts[0].cast("decimal(35,8)") + parts[1].cast("decimal(35,8)")).cast("decimal(28,8)")
+
     out = legs.groupBy("k").agg(
         F.first(F.least("tb", "ts")).alias("matched_qty"),
-        F.sum(F.col("price").cast("decimal(18,8)") * (-F.col("side") * F.col("matched")).cast("decimal(18,0)")).cast("decimal(28,8)").alias("realised_points"),
+        notional(-F.col("side") * F.col("matched")).alias("realised_points"),
         F.first(F.col("tb") - F.col("ts")).alias("open_qty"),
-        F.sum(F.col("price").cast("decimal(18,8)") * F.col("open").cast("decimal(18,0)")).cast("decimal(28,8)").alias("open_cost"),
+        notional(F.col("open")).alias("open_cost"),
     )
     return out.select(
         F.col("k.account_no").alias("account_no"), F.col("k.contract").alias("contract"),

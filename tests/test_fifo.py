@@ -97,3 +97,14 @@ def test_fifo_flips_and_copies(spark, tmp_path):
     assert r.open_qty == 8
     assert r.open_cost == Decimal("105.5") * 8
     assert set(BROKER_TRADE_FEEDS) >= {"uk_trades", "us_trades"}
+
+
+def test_fifo_with_huge_prices(spark, data_dir, tmp_path):
+    """Made-up prices of eleven digits, with all eight decimals, count exactly."""
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/trade_lines.parquet").where("feed = 'us_trades'").limit(1).drop("line_no", "buy_sell", "qty", "price")
+    trades = spark.createDataFrame([(1, "B", "1,000", "12,345,678,901.5"), (2, "S", "400", "12345678902.12345678"), (3, "S", "1", "-3.5")], "line_no long, buy_sell string, qty string, price string")
+    lines.crossJoin(trades).select(*spark.read.parquet(f"{data_dir}/sf0.001/trade_lines.parquet").columns).write.parquet(str(tmp_path / "trade_lines.parquet"))
+    got = trading.fifo_realised_pnl(spark, str(tmp_path)).first()
+    price = Decimal("12345678901.5")
+    assert (got.matched_qty, got.open_qty, got.open_cost) == (401, 599, 599 * price)
+    assert got.realised_points == 400 * (Decimal("12345678902.12345678") - price) + Decimal("-3.5") - price

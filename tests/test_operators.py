@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
+from ledgerlake.operators.joins import contains_matches, fallback_lookup, new_keys
 from ledgerlake.operators.reshape import alias_rows, first_per_key, union_tagged
 
 
@@ -34,3 +39,26 @@ def test_alias_rows_and_tagged_union(spark):
     fx = spark.createDataFrame([("A", "EUR")], "acct string, ccy string")
     out = {r.kind: (r.acct, r.qty, r.ccy) for r in union_tagged([fut, fx], "kind", ["FUT", "FX"]).collect()}
     assert out == {"FUT": ("A", 1, None), "FX": ("A", None, "EUR")}
+
+
+def test_contains_matches_against_brute_force(spark):
+    draw = random.Random(2)
+    names = {"".join(draw.choices("abcdefgh é", k=draw.randint(4, 9))) for _ in range(100_000)} | {"", "é", "ab", "abc", "Oil", "Soybean Oil"}
+    texts = ["".join(draw.choices("abcdefgh é", k=draw.randint(0, 120))) for _ in range(60)] + ["Soybean Oil", "oil", "", None, "é"]
+    rows = spark.createDataFrame([*enumerate(texts), (999, "Soybean Oil")], "id int, text string")
+    lookup = spark.createDataFrame([(n, len(n)) for n in names] + [("Oil", -1), (None, 0)], "name string, size int")
+    found = {r["id"]: sorted((m["name"], m["size"]) for m in r["matches"]) for r in contains_matches(rows, lookup, "text", "name", ["size"]).collect()}
+    for k, text in [*enumerate(texts), (999, "Soybean Oil")]:
+        held = [] if text is None else [(n, len(n)) for n in names if n in text] + [("Oil", -1)] * ("Oil" in text)
+        assert found[k] == sorted(held), text
+    assert all(r["matches"] == [] for r in contains_matches(rows, lookup.limit(0), "text", "name", ["size"]).collect())
+
+
+@pytest.mark.parametrize("collation, code, new", [(None, [None], 2), ("UNICODE_CI_RTRIM", ["1", "2"], 0)])
+def test_lookups_by_collation(spark, collation, code, new):
+    names = spark.createDataFrame([("Route a ", "1"), ("ROUTE A", "2"), ("other", "3")], "name string, code string")
+    rows = spark.createDataFrame([("route A", "none", 1), ("route a  ", "none", 1)], "route string, omnibus string, n int")
+    got = fallback_lookup(rows, names, "route", "omnibus", "name", "code", "code", collation)
+    assert sorted((r["code"] for r in got.where("route = 'route A'").collect()), key=str) == code
+    assert got.columns == ["route", "omnibus", "n", "code"]
+    assert new_keys(rows, names.selectExpr("name AS route", "1 AS n"), ["route", "n"], collation=collation).count() == new
