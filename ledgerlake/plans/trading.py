@@ -275,13 +275,35 @@ SELECT a.month, a.account_number, a.fills FROM a JOIN n USING (month) WHERE a.fi
 """
 
 
-def reconcile_trade_prices(spark: SparkSession, base: str, tolerance: str = "0.01") -> DataFrame:
+def nearest_fill(prices: DataFrame, fills: DataFrame, keys, width: int = 100) -> DataFrame:
+    """``(keys, price, own_price)``: for each distinct price the nearest one at which the key has a fill, the lower of two.
+
+    Prices are cut into ranges of ``width``, so that even a key with very many of them is shared
+    out.  Within a range, prices and fills are sorted together; the last fill of the lower ranges and the first
+    of the higher ones are carried over from a small table of ranges.
+    """
+    points = prices.select(*keys, "price", F.lit(None).cast("decimal(28,8)").alias("fill")).distinct().unionByName(
+        fills.select(*keys, "price", F.col("price").alias("fill")).distinct()).withColumn("range", F.floor(F.col("price") / width))
+    inside = Window.partitionBy(*keys, "range")
+    points = points.withColumn("below", F.last("fill", ignorenulls=True).over(inside.orderBy("price"))).withColumn(
+        "above", F.last("fill", ignorenulls=True).over(inside.orderBy(F.desc("price"))))
+    by_range = Window.partitionBy(*keys)
+    ranges = points.groupBy(*keys, "range").agg(F.min("fill").alias("low"), F.max("fill").alias("high")).select(
+        *keys, "range", F.max("high").over(by_range.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)).alias("lower"),
+        F.min("low").over(by_range.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)).alias("higher"))
+    near = points.where("fill IS NULL").join(ranges, [*keys, "range"]).select(
+        *keys, "price", F.coalesce("below", "lower").alias("below"), F.coalesce("above", "higher").alias("above"))
+    lower_wins = F.col("price") - F.col("below") <= F.col("above") - F.col("price")
+    return near.select(*keys, "price", F.when(lower_wins, F.col("below")).otherwise(F.coalesce("above", "below")).alias("own_price"))
+
+
+def reconcile_trade_prices(spark: SparkSession, base: str, tolerance: str = "0.01", width: int = 100) -> DataFrame:
     """Each of the clearer's traded prices against the nearest price at which the firm itself recorded a fill.
 
     Only fills of the same date, account, contract and side count; of two equally near ones the lower
-    is taken.  Lines and fill prices are sorted together, so the next price below and above a line is
-    found without pairing lines with fills.  Status is 'matched' (at most ``tolerance`` apart), 'break' or
-    'no_fill'.
+    is taken.  The nearest fill is looked up once for each distinct price (``nearest_fill``), then joined to the
+    lines by key and price, which spreads a busy account's lines.  Status is 'matched' (at most ``tolerance`` apart),
+    'break' or 'no_fill'.
     """
     keys = ["rec_date", "account", "contract", "side"]
     sign = side_sign("buy_sell")
@@ -292,13 +314,9 @@ def reconcile_trade_prices(spark: SparkSession, base: str, tolerance: str = "0.0
     fills = read_table(spark, base, FILLS).select(
         F.to_date("fill_time").alias("rec_date"), F.col("account_number").alias("account"), "contract", "side",
         F.col("price").try_cast("decimal(28,8)").alias("price"),
-    ).dropna().distinct().withColumn("fill", F.col("price"))
-    both = lines.unionByName(fills, allowMissingColumns=True)
-    below = F.last("fill", ignorenulls=True).over(Window.partitionBy(*keys).orderBy("price"))
-    above = F.last("fill", ignorenulls=True).over(Window.partitionBy(*keys).orderBy(F.desc("price")))
-    near = both.withColumn("below", below).withColumn("above", above).filter("file_name IS NOT NULL")
-    own = F.when(F.col("price") - F.col("below") <= F.col("above") - F.col("price"), F.col("below")).otherwise(F.coalesce("above", "below"))
-    out = near.withColumn("own_price", own).withColumn("difference", (F.col("price") - F.col("own_price")).cast("decimal(28,8)"))
+    ).dropna()
+    near = lines.join(nearest_fill(lines, fills, keys, width), [*keys, "price"], "left")
+    out = near.withColumn("difference", (F.col("price") - F.col("own_price")).cast("decimal(28,8)"))
     status = F.when(F.col("own_price").isNull(), "no_fill").when(F.abs("difference") <= F.lit(tolerance).cast("decimal(28,8)"), "matched").otherwise("break")
     return out.select("rec_date", "file_name", "line_no", "account", "contract", "side", "price", "own_price", "difference", status.alias("status"))
 

@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,37 +45,57 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
+def _elements(part, tag: str):
+    """The elements called ``tag`` of an XML part, one by one as it is unzipped; each is dropped after use."""
+    above = []
+    for event, element in ET.iterparse(part, events=("start", "end")):
+        if event == "start":
+            above.append(element)
+            continue
+        above.pop()
+        if element.tag == f"{{{NS['m']}}}{tag}":
+            yield element
+            above[-1].clear()
+
+
 def read_workbook(content: bytes):
-    """Yield (sheet_index, sheet_name, row_no, cells) for every row of every sheet."""
+    """Yield (sheet_index, sheet_name, row_no, cells) for every row of every sheet.
+
+    Sheets are parsed row by row, so a large one needs no more memory than a small one, but for the
+    texts that its cells share.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", NS)]
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = [_text(si) for si in _elements(part, "si")]
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("pr:Relationship", NS)}
         for index, sheet in enumerate(wb.find("m:sheets", NS).findall("m:sheet", NS)):
             target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
-            path = target if target.startswith("xl/") else f"xl/{target}"
-            root = ET.fromstring(z.read(path))
-            data = root.find("m:sheetData", NS)
-            for pos, row in enumerate(data.findall("m:row", NS)):
-                row_no = int(row.get("r")) - 1 if row.get("r") else pos
-                cells: dict[int, str | None] = {}
-                for i, c in enumerate(row.findall("m:c", NS)):
-                    col = _column_index(c.get("r")) if c.get("r") else i
-                    kind = c.get("t")
-                    v = c.find("m:v", NS)
-                    if kind == "s" and v is not None:
-                        cells[col] = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        is_ = c.find("m:is", NS)
-                        cells[col] = _text(is_) if is_ is not None else None
-                    else:
-                        cells[col] = v.text if v is not None else None
-                width = max(cells) + 1 if cells else 0
-                yield index, sheet.get("name"), row_no, [cells.get(k) for k in range(width)]
+            with z.open(target if target.startswith("xl/") else f"xl/{target}") as part:
+                for pos, row in enumerate(_elements(part, "row")):
+                    yield index, sheet.get("name"), int(row.get("r")) - 1 if row.get("r") else pos, _cells(row, shared)
+
+
+def _cells(row, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for i, c in enumerate(row.findall("m:c", NS)):
+        col = _column_index(c.get("r")) if c.get("r") else i
+        kind = c.get("t")
+        v = c.find("m:v", NS)
+        if kind == "s" and v is not None:
+            cells[col] = shared[int(v.text)]
+        elif kind == "inlineStr":
+            is_ = c.find("m:is", NS)
+            cells[col] = _text(is_) if is_ is not None else None
+        else:
+            cells[col] = v.text if v is not None else None
+    return [cells.get(k) for k in range(max(cells) + 1 if cells else 0)]
+
+
+ROWS_AT_ONCE = 10_000
 
 
 def _rows_of_files(batches):
@@ -83,10 +104,12 @@ def _rows_of_files(batches):
     for files in batches:
         keys = files.columns[:-1]
         for *key, content in files.itertuples(index=False):
-            rows = pd.DataFrame(read_workbook(bytes(content)), columns=["sheet_index", "sheet_name", "row_no", "cells"])
-            for k, (name, value) in enumerate(zip(keys, key)):
-                rows.insert(k, name, value)
-            yield rows
+            found = read_workbook(bytes(content))
+            while part := list(islice(found, ROWS_AT_ONCE)):
+                rows = pd.DataFrame(part, columns=["sheet_index", "sheet_name", "row_no", "cells"])
+                for k, (name, value) in enumerate(zip(keys, key)):
+                    rows.insert(k, name, value)
+                yield rows
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:

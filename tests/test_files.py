@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import io
+import tracemalloc
 import zipfile
 
 import pandas as pd
@@ -24,7 +26,7 @@ from ledgerlake.sources.csv import (
     csv_trailing_delimiter,
     header_layouts,
 )
-from ledgerlake.sources.workbook import sheet_table, workbook_rows
+from ledgerlake.sources.workbook import read_workbook, sheet_table, workbook_rows
 
 
 def _write(path, text, encoding="utf-8"):
@@ -194,3 +196,29 @@ def test_headers_come_from_one_scan_of_many_split_files(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert {(r["id"], r["value"], r["count"]) for r in rows} == {(str(k), str(k * k), 60) for k in range(40)}
+
+
+def _workbook(rows: int) -> bytes:
+    main, rel = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}/officeDocument/2006/relationships"><sheets><sheet name="Long" sheetId="1" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{rel}/package/2006/relationships"><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        with z.open("xl/worksheets/sheet1.xml", "w") as part:
+            part.write(f'<worksheet xmlns="{main}"><sheetData>'.encode())
+            for k in range(1, rows + 1):
+                part.write(f'<row r="{k}"><c r="A{k}"><v>{k}</v></c><c r="C{k}" t="inlineStr"><is><t>cell {k}</t></is></c></row>'.encode())
+            part.write(b"</sheetData></worksheet>")
+    return out.getvalue()
+
+
+def test_long_sheets_are_read_in_bounded_memory():
+    peaks = []
+    for size in (2_000, 60_000):
+        content = _workbook(size)
+        tracemalloc.start()
+        count = sum(1 for k, row in enumerate(read_workbook(content)) if row == (0, "Long", k, [str(k + 1), None, f"cell {k + 1}"]))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert count == size
+    assert peaks[1] < peaks[0] + len(content) + 1_000_000
