@@ -19,7 +19,7 @@ from ledgerlake.functions.dates import py_shift_business_days
 from ledgerlake.functions.text import NULL_TOKENS, null_tokens_to_null
 from ledgerlake.operators.columns import client_from_name
 from ledgerlake.operators.joins import scope_anti_join
-from ledgerlake.plans import balances, files, mail, mapping, market, positions, quality, statements, workbooks
+from ledgerlake.plans import balances, files, mail, mapping, market, oversight, positions, quality, statements, workbooks
 from ledgerlake.sinks.export import arrow_uri, export_delimited, export_workbooks, workbook_bytes, write_file
 from ledgerlake.sinks.tables import (
     append_rows,
@@ -63,6 +63,11 @@ def publish_defined_settlements(spark: SparkSession, base: str, path: str) -> No
     replace_dates(workbooks.defined_settlements(spark, base), path, "rec_date", dates)
 
 
+def publish_trade_ledger(spark: SparkSession, base: str, path: str) -> list[_dt.date]:
+    """Replace every date of the trade ledger that has statements; returns these dates."""
+    return replace_dates(oversight.trade_ledger(spark, base), path, "rec_date")
+
+
 def publish_statement_files(spark: SparkSession, base: str, root: str, feeds=files.STATEMENT_FEEDS) -> None:
     """Write each feed's delivered statement files to its own table under ``root``, partitioned by date.
 

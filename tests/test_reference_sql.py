@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
-from ledgerlake.plans import balances, closing, mapping, market, positions, quality, statements, trading, workbooks
+from ledgerlake.plans import balances, closing, mapping, market, oversight, positions, quality, statements, trading, workbooks
 from ledgerlake.streaming.quotes import STREAM_SECURITY_PRICES_SQL
 
 CASES = {
@@ -59,6 +59,10 @@ CASES = {
     "day_close_status": (closing.day_close_status, closing.DAY_CLOSE_STATUS_SQL),
     "monthly_client_statement": (closing.monthly_client_statement, closing.MONTHLY_CLIENT_STATEMENT_SQL),
     "closeouts": (statements.closeouts, statements.CLOSEOUTS_SQL),
+    "trade_restatements": (oversight.trade_restatements, oversight.TRADE_RESTATEMENTS_SQL),
+    "break_ageing": (oversight.break_ageing, oversight.BREAK_AGEING_SQL),
+    "expiring_positions": (oversight.expiring_positions, oversight.EXPIRING_POSITIONS_SQL),
+    "trade_ledger": (oversight.trade_ledger, oversight.TRADE_LEDGER_SQL),
 }
 for _feed in statements.FEEDS:
     CASES[f"{_feed}_load"] = (
