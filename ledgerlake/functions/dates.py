@@ -82,10 +82,6 @@ def shift_business_days(date: Column | str, n: int) -> Column:
     return F.date_add(d, days.cast("int"))
 
 
-def is_weekday(date: Column | str) -> Column:
-    return F.weekday(_c(date)) < 5
-
-
 def is_month_close(date: Column | str) -> Column:
     """True on the last weekday of a month: the next weekday is in another month."""
     d = _c(date)

@@ -44,23 +44,6 @@ def rename_by_position(df: DataFrame, target_columns) -> DataFrame:
     return df.toDF(*names)
 
 
-def rename_and_select(df: DataFrame, mapping) -> DataFrame:
-    """Keep only the mapped columns, renamed, in the mapping's order.
-
-    ``mapping``: pairs (source, target) or a dict.
-    """
-    pairs = list(mapping.items()) if isinstance(mapping, dict) else list(mapping)
-    return df.select(*[F.col(f"`{a}`").alias(b) for a, b in pairs])
-
-
-def stamp_columns(df: DataFrame, prepend: bool = False, **values) -> DataFrame:
-    """Add constant columns (business date, load time, typed nulls, ...); optionally first."""
-    stamps = [(v if isinstance(v, Column) else F.lit(v)).alias(k) for k, v in values.items()]
-    if prepend:
-        return df.select(*stamps, *df.columns)
-    return df.select(*df.columns, *stamps)
-
-
 def decoded_file_name() -> Column:
     """The source file's name, URL-decoded ('%20' back to spaces; a literal '+' kept)."""
     raw = F.col("_metadata.file_name")
@@ -71,19 +54,3 @@ def client_from_name(name: Column) -> Column:
     """Client code: the text after the first ' - ' in the name, without a final '.csv'."""
     after = F.regexp_extract(name, r"(?s)^.*? - (.*)$", 1)
     return F.when(name.contains(" - "), F.regexp_replace(after, r"\.csv$", ""))
-
-
-def filename_columns(df: DataFrame, name: Column | None = None, client: str | None = None,
-                     date: str | None = None, source: str | None = None) -> DataFrame:
-    """Add columns read from the file name: client, date (first 8 digits) and the name itself."""
-    from ledgerlake.functions.dates import first_date_run
-
-    name = decoded_file_name() if name is None else name
-    cols = {}
-    if client:
-        cols[client] = client_from_name(name)
-    if date:
-        cols[date] = first_date_run(name)
-    if source:
-        cols[source] = name
-    return df.withColumns(cols) if cols else df

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import statement_date
-
 LINE_KEY = ("file_name", "line_no")
 
 
@@ -24,15 +22,3 @@ def latest_delivery(lines: DataFrame, key=LINE_KEY, stamp: str = "received_at")
     """
     newest = F.max(stamp).over(Window.partitionBy(*key))
     return lines.withColumn("_newest", newest).filter(F.col(stamp) == F.col("_newest")).drop("_newest")
-
-
-def with_statement_date(lines: DataFrame, name: str = "rec_date") -> DataFrame:
-    """Add the file's business date by its feed's naming rule."""
-    return lines.withColumn(name, statement_date("feed", "file_name"))
-
-
-def feed_lines(lines: DataFrame, feeds) -> DataFrame:
-    """Rows of the given feeds (a filter pushed to the Parquet scan)."""
-    if isinstance(feeds, str):
-        feeds = [feeds]
-    return lines.filter(F.col("feed").isin(list(feeds)))

@@ -1,75 +1,14 @@
-"""Row filters: file selection, data rows of report sheets, sparse columns, scope filters.
-
-All are Column predicates or narrow DataFrame filters, so they push down
-into scans where the columns allow it (dates and products especially).
-"""
+"""Row filters that several loads share: data rows of report sheets, zero rows, priced products, benchmarks."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def select_files(manifest: DataFrame, rule: str, day: _dt.date, **opts) -> DataFrame:
-    """Pick landed files for business date ``day`` from a manifest with ``file_name``.
-
-    Rules: ``exact`` (``opts['name']`` with ``{d}`` for yyyyMMdd),
-    ``suffix`` (name ends with ``opts['suffix']`` and its first 8-digit run
-    equals the date), ``tokens`` (contains ``opts['mask']`` and either
-    date token yyyyMMdd or ddMMyy... see ``opts['formats']``, minus
-    ``opts['exclude']`` phrases), ``mask`` (contains ``opts['mask']``).
-    """
-    name = F.col("file_name")
-    ymd = day.strftime("%Y%m%d")
-    if rule == "exact":
-        return manifest.filter(name == opts["name"].format(d=ymd))
-    if rule == "suffix":
-        first8 = F.regexp_extract(name, r"([0-9]{8})", 1)
-        return manifest.filter(name.endswith(opts["suffix"]) & (first8 == ymd))
-    if rule == "tokens":
-        formats = opts.get("formats", ("%d%m%Y", "%d%m%y"))
-        cond = F.lit(False)
-        for fmt in formats:
-            cond = cond | name.contains(day.strftime(fmt))
-        cond = cond & name.contains(opts.get("mask", ""))
-        for phrase in opts.get("exclude", ()):
-            cond = cond & ~name.contains(phrase)
-        return manifest.filter(cond)
-    if rule == "mask":
-        return manifest.filter(name.contains(opts["mask"]))
-    raise ValueError(f"unknown file rule {rule!r}")
-
-
-def keep_data_rows(df: DataFrame, cell: Column | str, mode: str = "all") -> DataFrame:
+def keep_data_rows(df: DataFrame, cell: Column, mode: str = "all") -> DataFrame:
     """Drop titles and totals: ``all`` keeps cells of ASCII digits only, ``prefix`` cells starting with one."""
-    pattern = r"^[0-9]+\z" if mode == "all" else r"^[0-9]"
-    return df.filter(F.coalesce(_c(cell).rlike(pattern), F.lit(False)))
-
-
-def drop_sparse_columns(rows: DataFrame, group: str = "file_name", cells: str = "cells") -> DataFrame:
-    """Per ``group``, drop every cell position that is null in any of its rows.
-
-    Adds ``kept`` (the surviving positions, in order) and rewrites ``cells``
-    to those positions only.  The null test is a grouped aggregation over
-    (group, position), pre-aggregated per task.
-    """
-    per_group = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-    exploded = rows.select(group, F.posexplode(cells).alias("_pos", "_cell"))
-    filled = exploded.groupBy(group, "_pos").agg(F.count("_cell").alias("_filled"))
-    kept = (
-        filled.join(per_group, group)
-        .filter(F.col("_filled") == F.col("_rows"))
-        .groupBy(group)
-        .agg(F.array_sort(F.collect_list("_pos")).alias("kept"))
-    )
-    out = rows.join(kept, group, "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
-    return out.withColumn(cells, F.transform("kept", lambda p: F.get(F.col(cells), p)))
+    return df.filter(F.coalesce(cell.rlike(r"^[0-9]+\z" if mode == "all" else r"^[0-9]"), F.lit(False)))
 
 
 def drop_zero_rows(df: DataFrame, column: str) -> DataFrame:
@@ -77,29 +16,11 @@ def drop_zero_rows(df: DataFrame, column: str) -> DataFrame:
     return df.filter(~F.col(column).eqNullSafe(F.lit(0)))
 
 
-def drop_null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows with a value (not null, not NaN) in ``column``."""
-    c = F.col(column)
-    return df.filter(c.isNotNull() & ~F.isnan(c))
-
-
-def filter_products(df: DataFrame, codes=("BON", "EQT"), column: str = "product_code") -> DataFrame:
+def filter_products(df: DataFrame, codes, column: str = "product_code") -> DataFrame:
     """Keep rows whose product code is one of ``codes`` (exact case)."""
     return df.filter(F.col(column).isin(list(codes)))
 
 
-def filter_day(df: DataFrame, column: str, day: _dt.date) -> DataFrame:
-    """One day's rows; a literal date prunes date partitions."""
-    return df.filter(F.col(column) == F.lit(day))
-
-
-def filter_period(df: DataFrame, column: str, start: _dt.date, end: _dt.date, include_start: bool = False) -> DataFrame:
-    """Rows with ``start < d <= end`` (or ``start <= d`` with ``include_start``)."""
-    c = F.col(column)
-    lower = c >= F.lit(start) if include_start else c > F.lit(start)
-    return df.filter(lower & (c <= F.lit(end)))
-
-
 def exclude_benchmark(benchmarks: DataFrame, currency: str = "CNY") -> DataFrame:
     """Distinct benchmark tickers without the one on ``currency``'s first row (smallest row_no)."""
     first = benchmarks.filter(F.col("currency_code") == currency).agg(

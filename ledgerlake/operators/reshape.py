@@ -1,19 +1,10 @@
-"""Reshaping operators: distinct rows, first per key, tagged unions, aliases, load summaries."""
+"""Reshaping operators: first per key, tagged unions, aliases."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.market import pivot_fields
-
-__all__ = ["alias_rows", "distinct_rows", "first_per_key", "load_summary", "pivot_fields", "union_tagged"]
-
-
-def distinct_rows(df: DataFrame, columns=None) -> DataFrame:
-    """Distinct rows of ``columns`` (all columns by default)."""
-    return (df.select(*columns) if columns else df).distinct()
-
 
 def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     """The first row of each key by the ascending columns ``order``.
@@ -46,11 +37,3 @@ def alias_rows(df: DataFrame, column: str, aliases: dict) -> DataFrame:
     for value, alias in aliases.items():
         expr = F.when(c == value, F.array(F.lit(value), F.lit(alias))).otherwise(expr)
     return df.withColumn(column, F.explode(expr))
-
-
-def load_summary(df: DataFrame, by, file_column: str = "file_name", sep: str = ", ") -> DataFrame:
-    """Rows published and the sorted list of files loaded, per ``by``."""
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.array_join(F.array_sort(F.collect_set(file_column)), sep).alias("files"),
-    )

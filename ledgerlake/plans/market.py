@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.fx import format_rate, usd_pair
 from ledgerlake.functions.text import parse_number, percent_to_fraction
+from ledgerlake.operators.filters import exclude_benchmark, filter_products
 from ledgerlake.operators.joins import attach_quotes
+from ledgerlake.operators.reshape import alias_rows
 from ledgerlake.sources.tables import QUOTES, RATE_BENCHMARKS, SECURITIES, read_table
 
 # The 17 currency pairs whose closing quotes give the daily exchange rates,
@@ -116,10 +118,7 @@ def benchmark_rates(spark: SparkSession, base: str) -> DataFrame:
     The excluded ticker is the one on the CNY row with the smallest row_no.
     """
     bench = read_table(spark, base, RATE_BENCHMARKS)
-    excluded = bench.filter(F.col("currency_code") == "CNY").agg(
-        F.min_by("benchmark_ticker", "row_no").alias("benchmark_ticker")
-    )
-    tickers = bench.select("benchmark_ticker").distinct().join(excluded, "benchmark_ticker", "left_anti")
+    tickers = exclude_benchmark(bench, "CNY")
     quotes = read_table(spark, base, QUOTES)
     snap = quote_snapshot(quotes, tickers, ("PX_LAST", "CRNCY"))
     wide = pivot_fields(snap, ("PX_LAST", "CRNCY"))
@@ -129,10 +128,7 @@ def benchmark_rates(spark: SparkSession, base: str) -> DataFrame:
         percent_to_fraction(parse_number("PX_LAST")).alias("interest_rate"),
         F.col("quote_date").alias("valid_to"),
     )
-    aliases = F.when(F.col("currency_code") == "CNY", F.array(F.lit("CNY"), F.lit("CNH"))).otherwise(
-        F.array(F.col("currency_code"))
-    )
-    return rows.select("benchmark_ticker", F.explode(aliases).alias("currency_code"), "interest_rate", "valid_to")
+    return alias_rows(rows, "currency_code", {"CNY": "CNH"})
 
 
 BENCHMARK_RATES_SQL = f"""
@@ -149,7 +145,7 @@ UNION ALL SELECT benchmark_ticker, 'CNH', interest_rate, valid_to FROM r WHERE c
 
 
 def _bond_parameters_with_product(spark: SparkSession, base: str) -> DataFrame:
-    securities = read_table(spark, base, SECURITIES).filter(F.col("product_code").isin(list(PRICED_PRODUCTS)))
+    securities = filter_products(read_table(spark, base, SECURITIES), PRICED_PRODUCTS)
     quotes = read_table(spark, base, QUOTES)
     # The run dates are the calendar of quote dates: one value per business
     # day, so the list is small whatever the data volume.
@@ -301,4 +297,3 @@ SELECT ticker, quote_date, px, prev_date, prev_px, change,
        CASE WHEN px = prev_px THEN 'stale' WHEN abs(change) >= {STALE_OR_JUMP} THEN 'jump' END AS flag
 FROM f WHERE px = prev_px OR abs(change) >= {STALE_OR_JUMP}
 """
-

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import py_shift_business_days
 from ledgerlake.functions.text import NULL_TOKENS, null_tokens_to_null
 from ledgerlake.operators.columns import client_from_name
+from ledgerlake.operators.filters import filter_products
 from ledgerlake.operators.joins import scope_anti_join
 from ledgerlake.plans import balances, files, mail, mapping, market, oversight, positions, quality, statements, workbooks
 from ledgerlake.sinks.export import arrow_uri, export_delimited, export_workbooks, workbook_bytes, write_file
@@ -184,7 +185,7 @@ def publish_security_prices(spark: SparkSession, base: str, path: str, day: _dt.
     import uuid
 
     new = market.security_prices(spark, base).filter(F.col("date") == F.lit(day))
-    scope = read_table(spark, base, SECURITIES).filter(F.col("product_code").isin(list(market.PRICED_PRODUCTS)))
+    scope = filter_products(read_table(spark, base, SECURITIES), market.PRICED_PRODUCTS)
     if path_exists(spark, path):
         current = spark.read.parquet(path).filter(F.col("date") == F.lit(day))
         kept = scope_anti_join(current, scope, "security_code").select(*new.columns)

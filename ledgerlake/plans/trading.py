@@ -24,14 +24,6 @@ OUTLIER_DEVIATION = 0.20
 FIFO_BLOCK_LINES = 1_000_000
 
 
-def _null_safe_keys(cols, prefix):
-    cond = None
-    for c in cols:
-        e = F.col(c).eqNullSafe(F.col(prefix + c))
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def _broker_trades(spark, base, columns):
     return trade_lines(spark, base, BROKER_TRADE_FEEDS, columns, date_rule="first8")
 

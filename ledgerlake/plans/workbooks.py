@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.contracts import decode_contract
 from ledgerlake.functions.dates import date_before_suffix
 from ledgerlake.functions.text import parse_amount
+from ledgerlake.operators.filters import drop_zero_rows, keep_data_rows
 from ledgerlake.operators.joins import contains_matches
 from ledgerlake.sources.tables import PRODUCTS, SHEET_ROWS, read_table
 
@@ -50,7 +51,7 @@ def purchase_sale_data_rows(rows: DataFrame) -> DataFrame:
     A cell position is kept if no data row of the workbook is blank there.  One
     window over the workbook counts them, so the sheets are read and shuffled once.
     """
-    data = rows.filter(F.coalesce(F.get("cells", 0).rlike(r"^[0-9]+\z"), F.lit(False)))
+    data = keep_data_rows(rows, F.get("cells", 0))
     workbook = Window.partitionBy("file_name")  # a sheet has a million rows at most
     blank = F.expr("filter(sequence(0, size(cells) - 1), i -> cells[i] IS NULL)")
     data = data.withColumn("_width", F.min(F.size("cells")).over(workbook)).withColumn("_blank", F.collect_set(blank).over(workbook))
@@ -89,7 +90,7 @@ def purchase_sale_trades(rows: DataFrame) -> DataFrame:
         F.get("cells", 6).alias("price"),
         parse_amount(F.get("cells", 7)).alias("pnl"),
     )
-    return out.filter(F.col("pnl").isNull() | (F.col("pnl") != 0))
+    return drop_zero_rows(out, "pnl")
 
 
 _WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -127,7 +128,7 @@ def financial_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def summary_items(rows: DataFrame) -> DataFrame:
     """The numbered items on financial-summary ``rows``."""
-    items = rows.filter(F.coalesce(F.get("cells", 1).rlike(r"^[0-9]"), F.lit(False)))
+    items = keep_data_rows(rows, F.get("cells", 1), "prefix")
     return items.select(
         "rec_date", "file_name", "row_no",
         F.get("cells", 1).alias("item_no"),

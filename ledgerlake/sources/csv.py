@@ -37,10 +37,6 @@ def _reader(spark: SparkSession, header: bool = True, multi_line: bool = False,
     return r
 
 
-def _as_text(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-
-
 def header_layouts(spark: SparkSession, paths, encoding: str = "UTF-8") -> dict[str, list[str]]:
     """The files of each header line, found by one distributed scan; files without a line are left out.
 

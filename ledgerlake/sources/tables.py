@@ -36,13 +36,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``base``."""
     return spark.read.parquet(table_path(base, name))
-
-
-def table_scan(spark: SparkSession, base: str, name: str, columns=None, predicate=None) -> DataFrame:
-    """Read a table with an optional projection and filter (pushed to the scan)."""
-    df = read_table(spark, base, name)
-    if predicate is not None:
-        df = df.filter(predicate)
-    if columns is not None:
-        df = df.select(*columns)
-    return df
