@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.scratch import scratch_dir, stored
@@ -103,6 +103,6 @@ def clustered_embeddings(spark: SparkSession, base: str) -> DataFrame:
     rows, centroids = assigned(spark.read.parquet(table_path(base, "embeddings")))
     texts = spark.createDataFrame([(k, ",".join(map(str, c.tolist()))) for k, c in enumerate(centroids)], "cluster int, components string")
     sums = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
-    known = texts.join(sums, "cluster").join(total).select("cluster", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+    total = F.sum("cluster_inertia").over(Window.partitionBy())  # over a row for each cluster
+    known = texts.join(sums, "cluster").select("cluster", "cluster_inertia", total.alias("inertia"), F.sha2("components", 256).alias("centroid_sha256"))
     return rows.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")  # a row for each centroid

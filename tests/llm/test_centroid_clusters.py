@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from ledgerlake.llm.centroid_clusters import assigned, loosening
+from ledgerlake.llm.centroid_clusters import assigned, clustered_embeddings, loosening
 
 SCHEMA = "vec_id long, embedding array<double>, cluster string"
 
@@ -60,3 +60,14 @@ def test_bounds_are_loosened_enough_and_less_than_by_drift():
             assert np.max(nearer) <= loosened[k] + 1e-9
             less += loosened[k] < max(np.linalg.norm(new[j] - old[j]) for j in range(5) if j != k) - 1e-9
     assert less > 700
+
+
+def test_inertia_and_digests_of_stored_vectors(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    rows = [*enumerate(draw.normal(size=(90, 64)).tolist())]
+    spark.createDataFrame([(i, v, "x") for i, v in rows], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    truth, means = lloyd(rows, 40, 5)
+    sums = {k: sum(d for _, c, d in truth if c == k) for k in range(40)}
+    digest = [hashlib.sha256(",".join(map(str, m)).encode()).hexdigest() for m in means.tolist()]
+    got = sorted(tuple(r) for r in clustered_embeddings(spark, str(tmp_path)).collect())
+    assert got == [(i, c, d, sums[c], sum(sums.values()), digest[c]) for i, c, d in truth]
