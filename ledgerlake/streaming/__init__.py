@@ -1,6 +1,7 @@
 """Structured Streaming versions of the file-driven loads."""
 
 from ledgerlake.streaming.alerts import delivery_alerts
+from ledgerlake.streaming.confirmations import unconfirmed_fills
 from ledgerlake.streaming.feeds import feed_stream_load, stream_positions_load, stream_statement_lines
 from ledgerlake.streaming.mail import stream_mail_attachments
 from ledgerlake.streaming.mapping import stream_fills_mapping
@@ -14,4 +15,5 @@ __all__ = [
     "stream_positions_load",
     "stream_security_prices",
     "stream_statement_lines",
+    "unconfirmed_fills",
 ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
-from ledgerlake.plans import balances, closing, mapping, market, oversight, positions, quality, statements, trading, workbooks
+from ledgerlake.plans import balances, closing, mapping, market, oversight, positions, quality, risk, statements, trading, workbooks
 from ledgerlake.streaming.quotes import STREAM_SECURITY_PRICES_SQL
 
 CASES = {
@@ -62,6 +62,8 @@ CASES = {
     "trade_restatements": (oversight.trade_restatements, oversight.TRADE_RESTATEMENTS_SQL),
     "break_ageing": (oversight.break_ageing, oversight.BREAK_AGEING_SQL),
     "expiring_positions": (oversight.expiring_positions, oversight.EXPIRING_POSITIONS_SQL),
+    "daily_pnl_report": (risk.daily_pnl_report, risk.DAILY_PNL_REPORT_SQL),
+    "account_value_at_risk": (risk.account_value_at_risk, risk.ACCOUNT_VALUE_AT_RISK_SQL),
     "trade_ledger": (oversight.trade_ledger, oversight.TRADE_LEDGER_SQL),
 }
 for _feed in statements.FEEDS:
