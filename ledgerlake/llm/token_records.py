@@ -168,13 +168,13 @@ def _read(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for part, name in zip(*(c.to_pylist() for c in batch.columns)):
-                rows, before = [], 0
+            for name, before in zip(*(c.to_pylist() for c in batch.columns)):
+                rows = []
                 with store.open_input_stream(f"{root}/records/{name}", buffer_size=1 << 20) as stream:
                     for doc_id, ids in records(stream):
-                        rows.append((part, doc_id, before, len(ids), crc32(ids.astype("<u4"))))
+                        rows.append((doc_id, before, len(ids), crc32(ids.astype("<u4"))))
                         before += len(ids)
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.int64()] * 4))], names=["part", "doc_id", "before", "n_tokens", "ids_crc32"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4)], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return run
 
@@ -183,9 +183,10 @@ def read_summaries(index: DataFrame, folder: str) -> DataFrame:
     """Read every record back: ``(doc_id, start, n_tokens, ids_crc32)``, with ``start`` the number of ids before it."""
     files = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
-    starts = files.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    found = files.select("part", "file").repartition("part").mapInArrow(_read(folder), "part int, doc_id long, before long, n_tokens long, ids_crc32 long")
-    return found.join(starts, "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    starts = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    # With a number given, Spark doesn't merge these few small rows into one task that would read every file.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return starts.repartition(tasks).mapInArrow(_read(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, folder: str | None = None) -> DataFrame:
