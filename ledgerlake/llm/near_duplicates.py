@@ -85,6 +85,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.minimum.reduce(parts)
 
 
+def digest(shingles: bytes) -> bytes | None:
+    """What tells one set of shingles from another; None for the empty set."""
+    return blake2b(shingles, digest_size=16).digest() if shingles else None
+
+
 def _profiles(width: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
 
@@ -93,7 +98,7 @@ def _profiles(width: int):
             sizes, digests, signatures = [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
-                digests.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                digests.append(digest(s.tobytes()))
                 signatures.append(signature(s).tobytes() if len(s) else None)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())], schema=schema)
 
@@ -101,13 +106,13 @@ def _profiles(width: int):
 
 
 def _sets(width: int):
-    schema = pa.schema([("id", pa.int64()), ("shingles", pa.binary())])
+    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 500):
-                part = batch.slice(k, 500)
-                yield pa.record_batch([part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1), width)], pa.binary())], schema=schema)
+                sets = [s.tobytes() for s in shingle_sets(batch.column(1).slice(k, 500), width)]
+                yield pa.record_batch([pa.array([digest(s) for s in sets], pa.binary()), pa.array(sets, pa.binary())], schema=schema)
 
     return run
 
@@ -196,7 +201,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(docs.mapInArrow(_profiles(width), "doc_id long, n_shingles long, digest binary, signature binary"), f"{folder}/profiles")
     classes = stored(
-        profiles.where("digest is not null").groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("id")).where("id is not null"),
+        profiles.where("digest is not null").groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")).withColumn("id", F.monotonically_increasing_id()),
         f"{folder}/classes")
 
     rows = band_rows(percent, miss)
@@ -206,9 +211,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     shared = stored(
         bands.join(drawn.where("members > 1"), "band").select("band", "id", "n", F.col("drawn.id").alias("other"), F.col("drawn.n").alias("other_n")),
         f"{folder}/shared")
-    sets = stored(
-        docs.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary").dropDuplicates(["id"]),
-        f"{folder}/sets")
+    # One document of each class has its id, but so may others: the digest tells whose set it is.
+    wanted = classes.join(shared.select("id").distinct(), "id", "left_semi").select("id", "digest", F.col("doc_id").alias("named"))
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("named")), "left_semi")
+    found_sets = texts.mapInArrow(_sets(width), "digest binary, shingles binary").dropDuplicates(["digest"])
+    sets = stored(found_sets.join(wanted, "digest").select("id", "shingles"), f"{folder}/sets")
 
     close = F.expr(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
     pair = F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
@@ -233,8 +240,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     rest = rest.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
     joined = connected_components(rest, f"{folder}/components").toDF("component", "joined")
 
-    rooted = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    least = rooted.join(joined, "component", "left").select("digest", F.coalesce("joined", "component").alias("component_id"))
+    rooted = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select("digest", "doc_id", F.coalesce("component", "id").alias("component"))
+    rooted = rooted.join(joined, "component", "left").select("digest", "doc_id", F.coalesce("joined", "component").alias("component"))
+    names = rooted.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = rooted.join(names, "component").select("digest", "component_id")
     return profiles.join(least, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

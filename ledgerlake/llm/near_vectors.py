@@ -107,8 +107,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_rows: int = 16_0
     folder = scratch_dir(vectors.sparkSession, "near-vectors")
     usable = F.expr("coalesce(exists(embedding, x -> x <> 0) AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')), false)")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable, F.col("embedding").cast("array<double>")).alias("vector"))
-    classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).where("id IS NOT NULL")
-    classes = stored(classes, f"{folder}/classes")
+    classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), f"{folder}/classes")
     shards = 1 + classes.count() // shard_rows
     dealt = classes.select("id", "copies", "vector", F.xxhash64("id").alias("draw"), F.size("vector").cast("long").alias("dims"))
     dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)))
@@ -125,7 +125,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_rows: int = 16_0
     components = connected_components(links, f"{folder}/components")
     linked = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     known = classes.join(linked, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        "vector", "vec_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    names = known.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    known = known.join(names, "component").select("vector", "n_links", "component_id")
     return rows.join(known, "vector", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -64,6 +64,16 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.one_of_each_group(docs).columns == docs.columns
 
 
+def test_near_duplicates_with_shared_and_null_ids(spark):
+    words = prose(100).split()
+    middle = " ".join(words)  # close to both ends, which aren't close to each other
+    chain = [" ".join(["new", "one", *words[2:]]), " ".join([*words[:-2], "new", "one"])]
+    alone = prose(50)
+    rows = [(5, chain[0]), (5, alone), (None, middle), (9, chain[1]), (None, prose(30)), (None, None), (12, alone)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 95).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter([(5, 5), (5, 5), (None, 5), (9, 5), (None, None), (None, None), (12, 5)])
+
+
 def test_one_row_of_each_group_with_repeated_and_null_ids(spark):
     one, two, three = prose(80), prose(80), prose(80)
     rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (7, three), (7, prose(70)), (8, three), (3, three), (None, None), (None, None), (9, "")]

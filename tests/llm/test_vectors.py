@@ -22,3 +22,9 @@ def test_links_and_components(spark):
     assert [got[k]["component_id"] for k in range(len(points))] == least.tolist()
     assert all(got[k]["n_links"] == 0 and got[k]["kept"] for k in range(len(points), len(rows)))
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_shared_and_null_ids(spark):
+    rows = [(None, [1.0, 0.0]), (4, [1.0, 0.1]), (4, [0.0, 1.0]), (None, [0.0, -1.0]), (7, [0.1, 1.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 1, 4, True), (4, 1, 4, True), (4, 1, 4, True), (None, 0, None, True), (7, 1, 4, False)]))
