@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from ledgerlake.functions.text import AMOUNT, parse_amount, parse_lots, strip_ws
 from ledgerlake.plans import balances, positions
 from ledgerlake.plans import sql_fragments as q
 from ledgerlake.plans.lines import ALL_POSITION_FEEDS, BROKER_POSITION_FEEDS, position_lines
+from ledgerlake.sources.tables import POSITION_LINES, table_rows
 
 
 def _in_dollars(rows: DataFrame, rates: DataFrame, amounts: tuple[str, ...]) -> DataFrame:
@@ -84,39 +88,72 @@ def price_returns(spark: SparkSession, base: str) -> DataFrame:
     return prices.withColumn("return", F.col("price") / previous - 1)
 
 
-def account_value_at_risk(spark: SparkSession, base: str, tail: int = 20) -> DataFrame:
+def _worst_losses(tail: int):
+    """For a block of accounts and the moves of the contracts they hold: the loss in each account's worst scenario but n / ``tail``."""
+    def run(accounts: pa.Table, moves: pa.Table) -> pa.Table:
+        contract, value = accounts["held"].combine_chunks().flatten().flatten()
+        bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(accounts["held"]).to_numpy())))
+        account, value = np.repeat(np.arange(len(accounts)), np.diff(bounds)), value.to_numpy()
+        found = pc.fill_null(pc.index_in(contract, value_set=moves["contract"].combine_chunks()), -1).to_numpy()
+        sizes = np.append(pc.list_value_length(moves["days"]).to_numpy(), 0)  # the last one is for contracts without a move
+        starts = np.cumsum(sizes) - sizes
+        day, change = (moves[c].combine_chunks().flatten().to_numpy() for c in ("days", "changes"))
+        days, place = np.unique(day, return_inverse=True)
+        until = accounts["rec_date"].cast(pa.int32()).to_numpy()
+        rank, worst = -(-accounts["scenarios"].to_numpy() // tail), np.zeros(len(accounts))
+        step = max(1, (1 << 20) // max(1, len(days)))
+        for first in range(0, len(accounts) if len(days) else 0, step):
+            last = min(first + step, len(accounts))
+            profit = np.zeros((last - first) * len(days))
+            for k in range(bounds[first], bounds[last], 4096):
+                part = slice(k, min(k + 4096, bounds[last]))
+                n = sizes[found[part]]
+                at = np.arange(n.sum()) + np.repeat(starts[found[part]] - np.cumsum(n) + n, n)
+                of = np.repeat(account[part], n)
+                seen = day[at] <= until[of]
+                at, gain = at[seen], (np.repeat(value[part], n) * change[at])[seen]
+                profit += np.bincount((of[seen] - first) * len(days) + place[at], gain, len(profit))
+            # Scenarios that lose nothing rank behind all losses.
+            losses = np.sort(np.minimum(profit, 0).reshape(-1, len(days)), axis=1)
+            rows = np.flatnonzero(rank[first:last] <= len(days))
+            worst[first + rows] = losses[rows, rank[first + rows] - 1]
+        return accounts.select(["rec_date", "account", "currency", "scenarios", "exposure"]).append_column("var_95", pa.array(0.0 - worst))
+
+    return run
+
+
+def account_value_at_risk(spark: SparkSession, base: str, tail: int = 20, block_lines: int = 100_000) -> DataFrame:
     """The loss that an account's positions would exceed on about one day in ``tail``, by the price moves seen so far.
 
     Each date up to the positions' own on which any contract's price moved is a scenario.  Contracts
     without a price or a move add nothing.
+
+    Accounts are dealt to blocks, one for each ``block_lines`` position lines, and each block gets the moves of the
+    contracts held in it.  So positions are multiplied by their scenarios within a task, and the products aren't shuffled.
     """
     lines = position_lines(spark, base, BROKER_POSITION_FEEDS, ["client_code", "contract", "currency", "lots"])
-    held = lines.select("rec_date", F.col("client_code").alias("account"), F.upper(strip_ws("currency")).alias("currency"), "contract", parse_lots("lots").alias("lots"))
-    held = held.filter("lots IS NOT NULL AND rec_date IS NOT NULL").groupBy("rec_date", "account", "currency", "contract").agg(F.sum("lots").alias("lots"))
+    lots = lines.select("rec_date", F.col("client_code").alias("account"), F.upper(strip_ws("currency")).alias("currency"), "contract", parse_lots("lots").alias("lots"))
+    keys = ["rec_date", "account", "currency"]
+    blocks = 1 + table_rows(spark, base, POSITION_LINES) // block_lines
+    block = F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("block")
+    lots = lots.filter("lots IS NOT NULL AND rec_date IS NOT NULL").groupBy(*keys, "contract").agg(F.sum("lots").alias("lots"))
     returns = price_returns(spark, base)
     prices = returns.select(F.col("date").alias("rec_date"), F.col("contract").alias("priced"), "price")
-    held = held.join(prices, (held.rec_date == prices.rec_date) & held.contract.eqNullSafe(prices.priced), "left").select(
-        held.rec_date, "account", "currency", "contract", (F.col("lots") * F.coalesce("price", F.lit(0.0))).alias("value"))
+    held = lots.join(prices, (lots.rec_date == prices.rec_date) & lots.contract.eqNullSafe(prices.priced), "left").select(
+        lots.rec_date, "account", "currency", "contract", (F.col("lots") * F.coalesce("price", F.lit(0.0))).alias("value"))
 
     # Only dates, in order: how many scenarios there are up to each one.
     moves = returns.filter("return IS NOT NULL")
-    dates = moves.select("date", F.lit(1).alias("is_scenario")).union(held.select("rec_date", F.lit(0))).groupBy("date").agg(F.max("is_scenario").alias("is_scenario"))
+    dates = moves.select("date", F.lit(1).alias("is_scenario")).union(lots.select("rec_date", F.lit(0))).groupBy("date").agg(F.max("is_scenario").alias("is_scenario"))
     scenarios = dates.select(F.col("date").alias("rec_date"), F.sum("is_scenario").over(Window.orderBy("date")).alias("scenarios")).filter("scenarios > 0")
 
-    keys = ["rec_date", "account", "currency"]
-    # A contract's moves stay together, so a position meets them in one row and is multiplied out only after the shuffle.
-    history = moves.groupBy(F.col("contract").alias("moved")).agg(F.collect_list(F.struct("date", "return")).alias("history"))
-    outcomes = held.join(history, F.col("contract").eqNullSafe(F.col("moved"))).select(*keys, "value", F.explode(F.expr("filter(history, h -> h.date <= rec_date)")).alias("h"))
-    profits = outcomes.groupBy(*keys, "h.date").agg(F.sum(F.col("value") * F.col("h.return")).alias("profit"))
-    losses = profits.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(F.col("profit") < 0, F.col("profit")))).alias("losses"))
-
-    exposed = held.groupBy(*keys).agg(F.sum(F.abs("value")).alias("exposure")).join(scenarios, "rec_date")
-    same = F.lit(True)
-    for k in keys:
-        same = same & exposed[k].eqNullSafe(losses[k])
-    # Scenarios that lose nothing rank behind all losses.
-    worst = F.get("losses", F.ceil(F.col("scenarios") / tail).cast("int") - 1)
-    return exposed.join(losses, same, "left").select(*[exposed[k] for k in keys], "scenarios", "exposure", F.coalesce(-worst, F.lit(0.0)).alias("var_95"))
+    accounts = held.groupBy(*keys).agg(F.sum(F.abs("value")).alias("exposure"), F.collect_list(F.struct("contract", "value")).alias("held"))
+    accounts = accounts.join(scenarios, "rec_date").select(block, *keys, "scenarios", "exposure", "held")
+    history = moves.groupBy(F.col("contract").alias("moved")).agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "return")).alias("history"))
+    needed = lots.select(block, "contract").distinct().join(history, F.col("contract").eqNullSafe(F.col("moved"))).select(
+        "block", "contract", F.col("history.day").alias("days"), F.col("history.return").alias("changes"))
+    schema = "rec_date date, account string, currency string, scenarios long, exposure double, var_95 double"
+    return accounts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_worst_losses(tail), schema)
 
 
 ACCOUNT_VALUE_AT_RISK_SQL = f"""

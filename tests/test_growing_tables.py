@@ -23,3 +23,10 @@ def test_stored_mapping_is_not_broadcast(spark):
     rows = batch_mapping_rows(fills, routes, spark.sql(f"SELECT * FROM VALUES ('1', 'x', 'o', 'r') AS t({keys})"))
     assert re.search("SortMergeJoin .*LeftAnti", _plan(rows))
     assert [r["account_number"] for r in rows.collect()] == ["2"]
+
+
+def test_value_at_risk_in_blocks(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    blocks = risk.account_value_at_risk(spark, base, block_lines=500)
+    assert "Generate" not in _plan(blocks)  # no row for each position and scenario
+    assert normalised(map(tuple, blocks.collect())) == normalised(map(tuple, risk.account_value_at_risk(spark, base).collect()))
