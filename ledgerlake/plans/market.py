@@ -150,12 +150,8 @@ def _bond_parameters_with_product(spark: SparkSession, base: str) -> DataFrame:
     # The run dates are the calendar of quote dates: one value per business
     # day, so the list is small whatever the data volume.
     run_dates = [r[0] for r in quotes.select("quote_date").distinct().orderBy("quote_date").collect()]
-    dated = securities.select(
-        "vendor_ticker", "security_code", "product_code",
-        F.explode(F.array(*[F.lit(d) for d in run_dates]) if run_dates else F.array().cast("array<date>")).alias("ts"),
-    )
     snap = latest_quotes(quotes.filter(F.col("field").isin(list(BOND_FIELDS))))
-    joined = attach_quotes(dated, pivot_fields(snap, BOND_FIELDS), "vendor_ticker", "ts")
+    joined = attach_quotes(securities.select("vendor_ticker", "security_code", "product_code"), pivot_fields(snap, BOND_FIELDS), "vendor_ticker", "ts", run_dates)
     return joined.select(
         "vendor_ticker", "security_code", "product_code",
         F.col("ACCRUED_BASIS").alias("accrued_basis"),

@@ -30,3 +30,13 @@ def test_value_at_risk_in_blocks(spark, data_dir):
     blocks = risk.account_value_at_risk(spark, base, block_lines=500)
     assert "Generate" not in _plan(blocks)  # no row for each position and scenario
     assert normalised(map(tuple, blocks.collect())) == normalised(map(tuple, risk.account_value_at_risk(spark, base).collect()))
+
+
+def test_quotes_are_joined_before_dates_are_multiplied_out(spark):
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    securities = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "t string, code int")
+    quotes = spark.createDataFrame([("a", first, "5"), ("a", second, None), ("c", first, "6")], "ticker string, quote_date date, px string")
+    got = attach_quotes(securities, quotes, "t", "on", [first, second])
+    assert re.search(r"Generate.*Join", _plan(got), re.DOTALL)
+    assert sorted((r["code"], r["on"], r["px"]) for r in got.collect()) == [(c, d, "5" if c < 3 and d == first else None) for c in range(1, 5) for d in (first, second)]
+    assert attach_quotes(securities, quotes.limit(0), "t", "on", []).count() == 0
