@@ -17,7 +17,7 @@ from ledgerlake.functions.text import strip_ws
 from ledgerlake.operators.deliveries import latest_delivery
 from ledgerlake.plans import sql_fragments as q
 from ledgerlake.plans.lines import APPEND_FEEDS
-from ledgerlake.sources.tables import BALANCE_LINES, FILLS, POSITION_LINES, TRADE_LINES, read_table
+from ledgerlake.sources.tables import BALANCE_LINES, FILLS, POSITION_LINES, TRADE_LINES, read_table, table_rows
 
 STATEMENT_TABLES = (TRADE_LINES, POSITION_LINES, BALANCE_LINES)
 
@@ -51,7 +51,7 @@ def load_summary(spark: SparkSession, base: str) -> DataFrame:
     for t in STATEMENT_TABLES:
         lines = read_table(spark, base, t).select("feed", "file_name", "line_no", "received_at")
         append = lines.filter(F.col("feed").isin(list(APPEND_FEEDS)))
-        replace = latest_delivery(lines.filter(~F.col("feed").isin(list(APPEND_FEEDS))))
+        replace = latest_delivery(lines.filter(~F.col("feed").isin(list(APPEND_FEEDS))), rows=table_rows(spark, base, t))
         frames += [append, replace]
     published = frames[0]
     for f in frames[1:]:

@@ -27,7 +27,7 @@ from ledgerlake.functions.dates import (
 )
 from ledgerlake.functions.text import NULL_TOKENS, null_tokens_to_null, parse_amount
 from ledgerlake.operators.deliveries import latest_delivery
-from ledgerlake.sources.tables import BALANCE_LINES, POSITION_LINES, TRADE_LINES, read_table
+from ledgerlake.sources.tables import BALANCE_LINES, POSITION_LINES, TRADE_LINES, read_table, table_rows
 
 TRADE_CELLS = (
     "account_no", "trade_date", "buy_sell", "contract", "exchange",
@@ -145,7 +145,7 @@ def load_feed(
     if dates is not None:
         lines = lines.filter(business_date(feed.date_rule).isin(list(dates)))
     if feed.mode == REPLACE:
-        lines = latest_delivery(lines)
+        lines = latest_delivery(lines, rows=0 if dates else table_rows(spark, base, feed.table))
     return shape_feed(lines, feed)
 
 
@@ -238,7 +238,7 @@ def closeouts(spark: SparkSession, base: str, dates: list[_dt.date] | None = Non
     )
     if dates is not None:
         lines = lines.filter(first_date_run("file_name").isin(list(dates)))
-    lines = latest_delivery(lines)
+    lines = latest_delivery(lines, rows=0 if dates else table_rows(spark, base, TRADE_LINES))
     date_text = F.nullif(F.regexp_extract("file_name", r"([0-9]{8})", 1), F.lit(""))
     return lines.select(
         first_date_run("file_name").alias("rec_date"),

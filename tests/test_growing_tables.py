@@ -40,3 +40,10 @@ def test_quotes_are_joined_before_dates_are_multiplied_out(spark):
     assert re.search(r"Generate.*Join", _plan(got), re.DOTALL)
     assert sorted((r["code"], r["on"], r["px"]) for r in got.collect()) == [(c, d, "5" if c < 3 and d == first else None) for c in range(1, 5) for d in (first, second)]
     assert attach_quotes(securities, quotes.limit(0), "t", "on", []).count() == 0
+
+
+def test_tasks_grow_with_the_rows(spark):
+    lines = spark.createDataFrame([("f", 1, 1), ("f", 1, 2), ("f", 2, 1)], "file_name string, line_no int, received_at int")
+    got = latest_delivery(lines, rows=10_000_000)
+    assert got.rdd.getNumPartitions() == 40
+    assert sorted(map(tuple, got.collect())) == [("f", 1, 2), ("f", 2, 1)]
