@@ -143,24 +143,27 @@ def statement_validation(spark: SparkSession, base: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     """Files delivered more than once, with the number of lines whose content changed.
 
-    Per line: the number of distinct deliveries and of distinct contents (all
-    columns but received_at); then per file.  Both levels are grouped
-    aggregations, so a hot file is pre-aggregated in every task.
+    Per line: the number of distinct deliveries and whether the content (all
+    columns but received_at) differs; then per file.  Contents are compared by
+    digest, so the cells themselves aren't shuffled; rows are dealt by line, so
+    a hot file is spread over all tasks.
     """
     frames = []
     for t in STATEMENT_TABLES:
         lines = read_table(spark, base, t)
-        content = F.struct(*[F.col(c) for c in lines.columns if c != "received_at"])
-        per_line = lines.groupBy("file_name", "line_no").agg(
+        # As JSON, a null cell differs from an empty one and no cell runs into the next.
+        cells = F.to_json(F.struct(*[F.col(c) for c in lines.columns if c not in ("file_name", "line_no", "received_at")]))
+        digests = lines.select("file_name", "line_no", "received_at", F.unhex(F.md5(cells)).alias("digest"))
+        per_line = digests.repartition("file_name", "line_no").groupBy("file_name", "line_no").agg(
             F.countDistinct("received_at").alias("versions"),
-            F.countDistinct(content).alias("contents"),
+            (F.min("digest") < F.max("digest")).alias("changed"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
         per_file = per_line.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("lines"),
             F.max("versions").alias("versions"),
-            F.count(F.when(F.col("contents") > 1, 1)).alias("changed_lines"),
+            F.count_if("changed").alias("changed_lines"),
             F.min("first_received").alias("first_received"),
             F.max("last_received").alias("last_received"),
         )

@@ -42,6 +42,16 @@ def test_quotes_are_joined_before_dates_are_multiplied_out(spark):
     assert attach_quotes(securities, quotes.limit(0), "t", "on", []).count() == 0
 
 
+def test_changed_cells_of_redelivered_lines(spark, tmp_path):
+    rows = [("f", 1, 1, "x", None), ("f", 1, 2, None, "x"), ("f", 2, 1, "x", ""), ("f", 2, 2, "x", None), ("f", 3, 1, "x", "y"), ("f", 3, 2, "x", "y"), ("g", 1, 1, "x", "y"), ("g", 1, 1, "x", "y")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, received_at int, a string, b string")
+    for table in quality.STATEMENT_TABLES:
+        lines.write.parquet(f"{tmp_path}/{table}.parquet")
+    got = quality.redelivered_files(spark, str(tmp_path))
+    assert "Expand" not in _plan(got)  # each line is shuffled once
+    assert sorted(map(tuple, got.collect())) == sorted((t, "f", 3, 2, 2, 1, 2) for t in quality.STATEMENT_TABLES)
+
+
 def test_tasks_grow_with_the_rows(spark):
     lines = spark.createDataFrame([("f", 1, 1), ("f", 1, 2), ("f", 2, 1)], "file_name string, line_no int, received_at int")
     got = latest_delivery(lines, rows=10_000_000)
