@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.scratch import connected_components, scratch_dir, stored
@@ -73,8 +73,7 @@ def _search(cosine: float, recall: float, audited: int, width: int):
                 ids, copies, of_ids, of_copies = (np.frombuffer(r[k], np.int64) for k in ("ids", "copies", "of_ids", "of_copies"))
                 exact, of_exact = (unit(np.frombuffer(r[k], np.float64).reshape(-1, r["dims"])) for k in ("vectors", "of_vectors"))
                 graph = _graph(exact.astype(np.float32), r["widths"], r["layers"])
-                first = r["block"] * BLOCK
-                mine = of_exact[first : first + BLOCK]
+                first, mine = r["block"] * BLOCK, of_exact
                 same, sample, beam = r["shard"] == r["of_shard"], np.arange(0, len(mine), max(1, len(mine) // audited)), width
                 truth = mine[sample] @ exact.T >= cosine
                 while True:
@@ -91,14 +90,30 @@ def _search(cosine: float, recall: float, audited: int, width: int):
                     least = forest(x + first, y, len(ids))
                 else:
                     nodes = np.concatenate((of_ids, ids))
-                    counts = np.bincount(x + first, weights=copies[y], minlength=len(nodes)) + np.bincount(y + len(of_ids), weights=of_copies[x + first], minlength=len(nodes))
-                    least = forest(x + first, y + len(of_ids), len(nodes))
+                    counts = np.bincount(x, weights=copies[y], minlength=len(nodes)) + np.bincount(y + len(of_ids), weights=of_copies[x], minlength=len(nodes))
+                    least = forest(x, y + len(of_ids), len(nodes))
                 linked = np.flatnonzero((counts > 0) | (least != np.arange(len(nodes))))
                 yield pa.record_batch([pa.array(nodes[linked]), pa.array(nodes[least[linked]]), pa.array(counts[linked].astype(np.int64))], names=["a", "b", "n"])
 
     return run
 
 
+def pairs(graphs: DataFrame, shards: int) -> DataFrame:
+    """Each block of a shard's vectors beside the graph of its own and each later shard.
+
+    Tasks read the blocks and graphs that they pair, which are written once: pairs are never shuffled, so
+    disk use grows with the vectors and not with their square.
+    """
+    def block_of(column: str, size: str) -> Column:
+        return F.expr(f"substring({column}, CAST(block * {BLOCK} * {size} + 1 AS INT), CAST({BLOCK} * {size} AS INT))").alias(f"of_{column}")
+
+    blocks = graphs.select("*", F.explode(F.expr(f"sequence(0L, (octet_length(ids) DIV 8 - 1) DIV {BLOCK})")).alias("block")).select(
+        F.col("dims").alias("of_dims"), F.col("shard").alias("of_shard"), "block", block_of("ids", "8"), block_of("copies", "8"), block_of("vectors", "8 * dims"))
+    blocks = blocks.repartitionByRange(max(64, shards), "of_shard", "block")
+    there = graphs.repartitionByRange(shards, "shard").hint("shuffle_replicate_nl")
+    return blocks.join(there, F.expr("of_dims = dims AND of_shard <= shard"))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_rows: int = 16_000, recall: float = 0.99, audited: int = 64, width: int = 32) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for ``vectors(vec_id, embedding)``.
 
@@ -114,13 +129,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_rows: int = 16_0
     dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)))
     graphs = stored(dealt.groupBy("dims", "shard").applyInArrow(_build, _SHARD), f"{folder}/graphs")
 
-    blocks = graphs.select(
-        "dims", F.col("shard").alias("of_shard"), F.col("ids").alias("of_ids"), F.col("copies").alias("of_copies"), F.col("vectors").alias("of_vectors"),
-        F.explode(F.expr(f"sequence(0L, (octet_length(ids) DIV 8 - 1) DIV {BLOCK})")).alias("block"))
-    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.col("of_shard"), F.lit(shards - 1))))
-    tasks = int(max(2, shards * (shards + 1) // 2 * (1 + shard_rows // BLOCK)))
-    pairs = blocks.join(graphs, ["dims", "shard"]).repartition(min(tasks, 10_000), "of_shard", "shard", "block")
-    links = stored(pairs.mapInArrow(_search(cosine, recall, audited, width), "a long, b long, n long"), f"{folder}/links")
+    links = stored(pairs(graphs, shards).mapInArrow(_search(cosine, recall, audited, width), "a long, b long, n long"), f"{folder}/links")
 
     components = connected_components(links, f"{folder}/components")
     linked = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
