@@ -130,7 +130,7 @@ def delivery_alerts(spark: SparkSession, base: str, work: str | None = None) ->
     work = work or new_work_dir(spark, "delivery_alerts")
     events = overdue_files([table_stream(spark, base, table) for table in sorted({t for _, t, _, _ in EXPECTED_FILES})])
     writer = events.writeStream.format("parquet").option("path", f"{work}/alerts").option("checkpointLocation", f"{work}/checkpoint")
-    run_stateful_stream(writer)
+    run_stateful_stream(spark, writer)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
 
 

@@ -127,7 +127,7 @@ def start_statement_stream(stream: DataFrame, work: str, append_feeds, slices: i
     """
     lines = latest_lines(stream, append_feeds, slices, keep_days)
     writer = lines.writeStream.foreachBatch(statement_batch_writer(work, append_feeds)).option("checkpointLocation", f"{work}/checkpoint")
-    return run_stateful_stream(writer, available_now, timers=False)
+    return run_stateful_stream(stream.sparkSession, writer, available_now, timers=False)
 
 
 def stream_statement_lines(
