@@ -122,6 +122,23 @@ def test_document_likelihood_looks_at_two_words_of_context(spark, docs, tmp_path
     assert got == pytest.approx({r["doc_id"]: r["log_score"] for r in lm_scores.backoff_scores(docs, order=3).collect()})
 
 
+def test_counts_of_ngrams_take_few_bytes():
+    draw = random.Random(3)
+    words = draw.choices(WORDS, k=8200)
+    seen = Counter(tuple(words[k : k + n]) for n in range(1, 4) for k in range(len(words) - n + 1))
+    sent = lm_scores._ask(3, 1)((pa.scalar(0),), pa.table({"doc_id": [1], "text": pa.chunked_array([[" ".join(words)]])}))
+    size = sum(len(pa.compress(value.as_buffer(), codec="lz4_raw")) for name in ("hashes", "counts") for value in sent[name])
+    spread = 64 - math.log2(len(seen)) + math.log2(math.e)  # bits that the gaps between so many random 64-bit numbers hold
+    assert size < len(seen) * (spread + 2) / 8
+
+
+@pytest.mark.parametrize("noise", [0, 5, 8])
+def test_packed_integers_come_back(noise):
+    values = np.array([0, 1, 2**42 + 7, 2**64 - 1, 300], np.uint64)
+    for some in (values, values[:1]):
+        assert lm_scores.unpacked(pa.py_buffer(lm_scores.packed(some, noise)), len(some)).tolist() == some.tolist()
+
+
 def test_repeated_passages(docs, empty):
     got = {r["doc_id"]: r for r in line_chunks.without_repeated_passages(docs).collect()}
     assert PASSAGE in got[10]["text"] and got[11]["text"] == ROWS[10][1].split("\n")[0] and got[11]["n_removed"] == 3
